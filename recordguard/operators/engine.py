@@ -456,8 +456,13 @@ def apply_contract(
     each stage stays small enough for whole-stage code generation.
     """
     strict = contract.strict if strict is None else strict
-    passthrough = [F.col(f"`{c}`") for c in list(keep) + list(carry)]
     fields = list(contract.fields)
+    field_names = {f.name for f in fields}
+    kept = list(keep) + list(carry)
+    # A kept column named like a field passes through as input; the field's
+    # validated value is then not output (a check-only use of the contract).
+    inner = {c: (f"__keep_{c}" if c in field_names else c) for c in kept}
+    passthrough = [F.col(f"`{inner[c]}`") for c in kept]
 
     # Stage 1: raw presence and coerced values (scalars); whole results (nested).
     s1: list[Column] = []
@@ -492,7 +497,7 @@ def apply_contract(
         s1.append(extra_keys(rec, contract).alias("__xk"))
     if contract.extra == "allow":
         s1.append(extra_values(rec, contract).alias("__xv"))
-    stage = df.select(*passthrough, *s1)
+    stage = df.select(*[F.col(f"`{c}`").alias(inner[c]) for c in kept], *s1)
 
     # Stage 1b: settle conversions into value and code from materialised columns.
     s1b: list[Column] = []
@@ -587,22 +592,23 @@ def apply_contract(
         ok_so_far = F.size(errors) == 0
         failed = ok_so_far & ~F.coalesce(rule.check(values), F.lit(False))
         errors = F.when(failed, F.array(E.error(rule.loc, "rule", rule.message))).otherwise(errors)
-    out_cols = [v.alias(k) for k, v in values.items()]
+    out_cols = [v.alias(k) for k, v in values.items() if k not in inner]
+    restored = [F.col(f"`{inner[c]}`").alias(c) for c in kept]
     if contract.computed:
         stage = stage.select(*passthrough, *out_cols, F.col(FIELDS_SET), *(
             [F.col("__xv")] if "__xv" in stage.columns else []), errors.alias(ERRORS_COL))
         valid = F.size(F.col(ERRORS_COL)) == 0
         comp = [F.when(valid, c.expr(values_of(contract))).alias(c.name) for c in contract.computed]
-        final = [F.col(f"`{f.name}`") for f in fields] + comp + [F.col(FIELDS_SET)]
+        final = [F.col(f"`{f.name}`") for f in fields if f.name not in inner] + comp + [F.col(FIELDS_SET)]
         if "__xv" in stage.columns:
             final.append(F.col("__xv").alias(EXTRA_COL))
         final.append(F.col(ERRORS_COL))
-        return stage.select(*passthrough, *final)
+        return stage.select(*restored, *final)
     final = out_cols + [F.col(FIELDS_SET)]
     if "__xv" in stage.columns:
         final.append(F.col("__xv").alias(EXTRA_COL))
     final.append(errors.alias(ERRORS_COL))
-    return stage.select(*passthrough, *final)
+    return stage.select(*restored, *final)
 
 
 def values_of(contract: Contract) -> dict[str, Column]:

@@ -24,6 +24,14 @@ def is_valid(errors: Column | None = None) -> Column:
     return F.size(errors if errors is not None else F.col(ERRORS)) == 0
 
 
+def valid_partition(col: str = VALID) -> Column:
+    """True for rows read back from the ``_valid=true`` half of a split table.
+
+    Partition values are read back as text, so the value is compared as text.
+    """
+    return F.col(col).cast("string") == F.lit("true")
+
+
 def error_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per distinct error of each row: ``keys``, ``loc``, ``code``, ``msg``."""
     return df.select(*[F.col(f"`{k}`") for k in keys], F.inline(F.array_distinct(F.col(ERRORS))))

@@ -39,7 +39,7 @@ def split_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     v = validate_table(customers(spark, data_dir), models.CUSTOMER, keep=COLUMNS)
     report.split_write(v.select(*COLUMNS, ERRORS), out)
     back = spark.read.parquet(out)
-    side = F.when(F.col(report.VALID), F.lit("clean")).otherwise(F.lit("quarantine"))
+    side = F.when(report.valid_partition(), F.lit("clean")).otherwise(F.lit("quarantine"))
     return back.select("c_custkey", side.alias("side"))
 
 

@@ -213,16 +213,27 @@ def record_rule_after(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- output
 
 
+def write_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Write one JSON line per valid record (with its typed values beside it); returns the path."""
+    out_dir = out_dir or run_dir(spark, "signup_dump_json")
+    v = keep_rows(validated(spark, data_dir), _valid())
+    docs = dump.dump_json(v, models.USER, keep=["payload_id"] + USER_FIELDS)
+    docs.write.mode("overwrite").parquet(out_dir)
+    return out_dir
+
+
 def dump_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One compact JSON document per valid record, fields in declared order."""
-    v = keep_rows(validated(spark, data_dir), _valid())
-    return dump.dump_json(v, models.USER, keep=["payload_id"])
+    return spark.read.parquet(write_documents(spark, data_dir)).select("payload_id", "json")
 
 
 def dump_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump valid records to JSON, validate the documents again, compare the values."""
-    v = keep_rows(validated(spark, data_dir), _valid())
-    docs = dump.dump_json(v, models.USER, keep=["payload_id"] + USER_FIELDS)
+    """Dump valid records to JSON, validate the documents again, compare the values.
+
+    The documents are read back from storage, so the second validation sees
+    exactly what was written.
+    """
+    docs = spark.read.parquet(write_documents(spark, data_dir))
     docs = docs.select("payload_id", *[F.col(c).alias(f"first_{c}") for c in USER_FIELDS], "json")
     again = validate_json(docs, "json", models.USER, keep=["payload_id"] + [f"first_{c}" for c in USER_FIELDS])
     same = _valid()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordguard import models
-from recordguard.operators.report import VALID
+from recordguard.operators.report import VALID, valid_partition
 from recordguard.operators.validate import ERRORS, validate_json
 from recordguard.sources.tables import SCHEMAS
 
@@ -68,7 +68,8 @@ def stream_ingest(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
 def read_sink(spark: SparkSession, out_dir: str, valid: bool) -> DataFrame:
     """The clean (``valid``) or quarantine rows written so far."""
     rows = spark.read.parquet(os.path.join(out_dir, "batches"))
-    return rows.where(F.col(VALID) == F.lit(valid)).drop(VALID, "batch_id")
+    side = valid_partition() if valid else ~valid_partition()
+    return rows.where(side).drop(VALID, "batch_id")
 
 
 def trend_updates(stream: DataFrame) -> DataFrame:

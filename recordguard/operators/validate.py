@@ -12,6 +12,7 @@ pipelined, shuffle-free scan.
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ from recordguard.operators.engine import (
     validate_value,
     variant_path,
 )
-from recordguard.sources.json_payload import parse_object
+from recordguard.sources.json_payload import object_of, starts_object, wrap_and_parse
 from recordguard.storage import keep_rows
 
 OBJ = "_obj"
@@ -63,6 +64,19 @@ def _record_keys(contract: Contract) -> list[str]:
     return keys
 
 
+def _observed(df: DataFrame) -> DataFrame:
+    """Count rows and invalid rows as the validated rows stream past.
+
+    The counts are available from the query's observed metrics without a
+    second scan. The observation also ends the stage of generated code that
+    holds the validation, so operators after it (such as exploding errors)
+    compile separately and the generated methods stay within the JVM's size
+    limit.
+    """
+    name = f"validation_{uuid.uuid4().hex[:12]}"
+    return df.observe(name, F.count(F.lit(1)).alias("rows"), F.count_if(F.size(ERRORS) > 0).alias("invalid"))
+
+
 def validate_json(
     df: DataFrame,
     text_col: str,
@@ -108,12 +122,14 @@ def validate_json(
             cols.append(F.when(ok, c).otherwise(F.array().cast("array<string>")).alias(FIELDS_SET))
         else:
             cols.append(F.when(ok, c).alias(name))
-    return out.select(*cols)
+    return _observed(out.select(*cols))
 
 
 def parse_payloads(df: DataFrame, text_col: str, keep: Sequence[str] = (), only_parsed: bool = False) -> DataFrame:
     """``keep`` columns plus ``_obj``, the parsed object (null when not one JSON object)."""
-    parsed = df.select(*_keep_cols(keep), parse_object(F.col(f"`{text_col}`")).alias(OBJ))
+    text = F.col(f"`{text_col}`")
+    wrapped = df.select(*_keep_cols(keep), wrap_and_parse(text).alias("_wrapped"), starts_object(text).alias("_braced"))
+    parsed = wrapped.select(*_keep_cols(keep), object_of(F.col("_wrapped"), F.col("_braced")).alias(OBJ))
     if only_parsed:
         parsed = keep_rows(parsed, F.col(OBJ).isNotNull())
     return parsed
@@ -134,7 +150,7 @@ def validate_table(
 
     In a typed table a SQL NULL is an explicit null, so it never takes a default.
     """
-    return apply_contract(df, TypedRecord(df.schema), contract, keep, strict)
+    return _observed(apply_contract(df, TypedRecord(df.schema), contract, keep, strict))
 
 
 def validate_column(
@@ -159,7 +175,7 @@ def validate_column(
         res.errors,
         lambda e: e.withField("loc", F.regexp_replace(e["loc"], r"^\$\.", "")),
     )
-    return df.select(*_keep_cols(keep), res.value.alias(column), errors.alias(ERRORS))
+    return _observed(df.select(*_keep_cols(keep), res.value.alias(column), errors.alias(ERRORS)))
 
 
 def is_valid(errors: Column | str = ERRORS) -> Column:

@@ -18,15 +18,32 @@ END_MARKER = "\u0000end-of-payload"
 _END_MARKER_JSON = "\\u0000end-of-payload"
 
 
-def parse_object(text: Column) -> Column:
-    """Variant of the one JSON object in ``text``; null when the text is anything else.
+def wrap_and_parse(text: Column) -> Column:
+    """Variant of ``[<text>,"<end marker>"]``; null when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _END_MARKER_JSON + '"]')))
 
-    White space around the object is allowed. SQL null, empty text, arrays,
-    scalars, repeated keys and text after the object all give null.
+
+def object_of(wrapped: Column, text_is_object: Column) -> Column:
+    """The object from a :func:`wrap_and_parse` result; null unless exactly one object was sent.
+
+    Pass a materialised column for ``wrapped``: it is read three times.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _END_MARKER_JSON + '"]')))
     closed = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
-    is_object = text.rlike(r"^[ \t\r\n]*\{")
-    return F.when(closed & is_object, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(closed & text_is_object, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def starts_object(text: Column) -> Column:
+    return text.rlike(r"^[ \t\r\n]*\{")
+
+
+def parse_object(text: Column) -> Column:
+    """Variant of the one JSON object in ``text``; null when the text is anything else.
+
+    White space around the object is allowed. SQL null, empty text, arrays,
+    scalars, repeated keys and text after the object all give null. For tables,
+    prefer :func:`recordguard.operators.validate.parse_payloads`, which parses
+    each text once.
+    """
+    return object_of(wrap_and_parse(text), starts_object(text))

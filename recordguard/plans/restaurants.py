@@ -117,7 +117,10 @@ def restaurant_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity, path-level errors and the normalised website of every listing."""
     back = spark.read.parquet(ingest(spark, data_dir))
     return back.select(
-        "listing_id", _valid().alias("valid"), E.error_strings(F.col(ERRORS)).alias("errors"), "website"
+        "listing_id",
+        _valid().alias("valid"),
+        E.error_strings(F.col(ERRORS)).alias("errors"),
+        F.when(_valid(), F.col("website")).alias("website"),
     )
 
 

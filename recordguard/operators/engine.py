@@ -40,6 +40,9 @@ from recordguard.functions.coerce import (
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
+# Variant array type names whose elements need no conversion, per element type.
+_NATURAL_ARRAY = {"bigint": "BIGINT", "string": "STRING", "boolean": "BOOLEAN", "email": None, "http_url": None}
+
 
 def variant_path(key: str) -> str:
     if _IDENT.match(key):
@@ -348,6 +351,15 @@ def validate_value(raw: Raw, f: Field, loc: Column, strict: bool, rec: Record) -
 
             results = F.transform(arr, per_element)
         elem_errors = F.flatten(F.transform(results, lambda r: r["e"]))
+        list_value = F.transform(results, lambda r: r["v"])
+        natural = _NATURAL_ARRAY.get(t.element) if isinstance(t.element, str) else None
+        if raw.dtype is None and natural is not None:
+            # Fast path: an array already of the element type, without nulls,
+            # is read in one cast; per-element work runs only for the rest.
+            fast_arr = F.try_variant_get(raw.value, "$", f"array<{natural.lower()}>")
+            fast = (raw.schema == F.lit(f"ARRAY<{natural}>")) & F.forall(fast_arr, lambda x: x.isNotNull())
+            elem_errors = F.when(fast, E.no_errors()).otherwise(elem_errors)
+            list_value = F.when(fast, fast_arr).otherwise(list_value)
         length = []
         if t.min_length is not None:
             length.append(
@@ -361,9 +373,7 @@ def validate_value(raw: Raw, f: Field, loc: Column, strict: bool, rec: Record) -
         body = E.concat_errors([elem_errors] + length)
         settled = ~raw.present | raw.is_null | header.isNotNull()
         errors = F.when(header.isNotNull(), F.array(header)).when(settled, E.no_errors()).otherwise(body)
-        value = F.when(~raw.present, default).when(
-            ~settled & (F.size(errors) == 0), F.transform(results, lambda r: r["v"])
-        )
+        value = F.when(~raw.present, default).when(~settled & (F.size(errors) == 0), list_value)
         return FieldResult(value.cast(spark_type(t)), errors, raw.present)
 
     if isinstance(t, Contract):

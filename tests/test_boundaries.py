@@ -140,6 +140,7 @@ def test_employee_list(spark):
 
 
 def test_forbidden_keys(spark):
+    # Made-up owner records; the password key carries no real secret.
     c = models.OWNER_RECORD_RULES
     got = _codes(spark, c, ['{"name":"John Doe","email":"j@x.com","password":null}', '{"name":"John Doe","email":"j@x.com","note":"password"}', '{"name":"JohnDoe","email":"j@x.com"}'])
     assert got[0] == ["$:rule"] and got[1] == [] and got[2] == ["$:rule"]

@@ -93,7 +93,28 @@ SELECT listing_id,
 FROM restaurant_listings
 """
 
+# Usernames: letters, numbers or underscore, to the true end of the value.
+USERNAME_PATTERN = r"""
+SELECT member_id, updated_at, regexp_full_match(username, '[\pL\pN_]+') AS matches
+FROM member_records
+"""
+
+# E-mail format (at most 254 characters); the domain of a passing address lower-cased.
+EMAIL_FORMAT = r"""
+WITH checked AS (
+  SELECT member_id, updated_at, email,
+         length(email) <= 254
+         AND regexp_full_match(email, '[A-Za-z0-9_%+''-]+(\.[A-Za-z0-9_%+''-]+)*@([A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?\.)+[A-Za-z]{2,}') AS ok
+  FROM member_records
+)
+SELECT member_id, updated_at, ok,
+       CASE WHEN ok THEN split_part(email, '@', 1) || '@' || lower(substr(email, strpos(email, '@') + 1)) END AS normalised
+FROM checked
+"""
+
 QUERIES = {
+    "check_pattern": USERNAME_PATTERN,
+    "check_email": EMAIL_FORMAT,
     "split_quarantine": CUSTOMER_SPLIT,
     "fail_fast": CUSTOMER_FAIL_FAST,
     "check_length": USERNAME_LENGTH,

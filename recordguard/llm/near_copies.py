@@ -12,9 +12,11 @@ most ``DISTANCE // CHUNKS`` errors. Enumerating which symbols of a chunk may be
 wrong gives keys, and such a pair shares at least one key.
 
 Documents that share a key are not expanded into all pairs. Equal sets are
-merged first. Then each set is compared with the nearest leader (smallest id)
-of its keys, and what links is one component. Only pairs that share a key across
-two components are then compared, so no link between components is lost.
+merged first. Then every key names a leader by chance, each set is compared with
+the nearest leader of its keys, and what links is one component; this repeats
+with new leaders among the keys that hold several components until few more link. Only pairs that still share a key across two components are then compared,
+so no link between components is lost. A finer signature, of one bit each of many
+more MinHash values, spares most pairs below the wanted similarity.
 """
 
 from __future__ import annotations
@@ -34,8 +36,13 @@ SYMBOLS = 40
 LANES = 4
 CHUNKS = 9
 DISTANCE = 17
+FEW = 10  # leader rounds end when one adds less than this part of all links
 _FACTORS = np.random.default_rng(23).integers(1, 1 << 63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SIGNATURE = [f"s{i}" for i in range(SYMBOLS // LANES)]
+FINE_BITS = 1024
+FINE_DISTANCE = 135  # 99.95 % of pairs of similarity 0.8 exactly differ in no more
+_FINE = [f"f{i}" for i in range(FINE_BITS // 64)]
+_FINE_FACTORS = np.random.default_rng(29).integers(1, 1 << 63, FINE_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = "id long, n_shingles long, set_a long, set_b long, " + ", ".join(f"{s} long" for s in _SIGNATURE)
 
 
@@ -88,10 +95,27 @@ def _differing(a: str, b: str) -> Column:
     return total
 
 
-def _close(percent: int) -> Column:
-    """Whether two sketches may belong to sets of the wanted similarity."""
-    sizes = F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent
-    return sizes & (_differing("x", "y") <= DISTANCE)
+def _alike(percent: int) -> Column:
+    """Whether two sets' sizes allow the wanted similarity."""
+    return F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent
+
+
+def _fine_differing(a: str, b: str) -> Column:
+    return sum((F.bit_count(F.col(f"{a}.{f}").bitwiseXOR(F.col(f"{b}.{f}"))) for f in _FINE), F.lit(0))
+
+
+def _fine_bits(size: int):
+    """One bit of each of ``FINE_BITS`` MinHash values: two sets of similarity s differ in (1 - s) / 2 of them."""
+    def run(batches):
+        for batch in in_pieces(batches, "text"):
+            values, offsets = distinct(*shingles(split_words(batch.column("text")), size))
+            packed = np.zeros((len(_FINE), batch.num_rows), np.uint64)
+            for k, factor in enumerate(_FINE_FACTORS):
+                bit = np.minimum.reduceat(values * factor, offsets[:-1]) >> np.uint64(7) & np.uint64(1)
+                packed[k // 64] |= bit << np.uint64(k % 64)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(x.view(np.int64)) for x in packed)], names=["id", *_FINE])
+
+    return run
 
 
 def _confirm(size: int, percent: int):
@@ -131,36 +155,50 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     )
 
     keys = sets.select("id", F.explode(F.array(*chunk_keys())).alias("key"))
-    leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").drop("last")
-    shared = scratch.save(keys.join(leaders, "key"), "shared-keys")
-
-    x = sets.select("id", "n_shingles", *_SIGNATURE).alias("x")
-    y = sets.select("id", "n_shingles", *_SIGNATURE).alias("y")
-    to_leader = shared.where("id != leader").select("id", "leader").distinct().alias("p")
-    nearest = (
-        to_leader.join(x, F.col("p.id") == F.col("x.id")).join(y, F.col("p.leader") == F.col("y.id")).where(_close(percent))
-        .groupBy(F.col("p.id").alias("a")).agg(F.min_by("p.leader", F.struct(_differing("x", "y"), "p.leader")).alias("b"))
-    )
+    common = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
+    shared = scratch.save(keys.join(common, "key"), "shared-keys")
     own_text = scratch.save(texts.join(shared.select("id").distinct(), "id"), "texts")
+    signatures = sets.select("id", "n_shingles", *_SIGNATURE)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         one = own_text.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
         two = own_text.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
         return pairs.select("a", "b").join(one, "a").join(two, "b").mapInArrow(_confirm(size, percent), "a long, b long")
 
-    links = scratch.save(confirmed(nearest), "links")
-    found = components(links, scratch)
+    def unsettled(found: DataFrame | None) -> DataFrame:
+        """The shared keys whose documents are in more than one component."""
+        if found is None:
+            return shared.withColumn("component", F.col("id"))
+        placed = shared.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        return scratch.save(placed.join(mixed.select("key"), "key"), "unsettled")
+
+    links, found, turn = None, None, 0
+    while True:
+        open_keys = unsettled(found)
+        leader = F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn)))
+        leaders = open_keys.groupBy("key").agg(leader.alias("leader"))
+        others = open_keys.join(leaders, "key").where("component != leader.component").select("id", F.col("leader.id").alias("leader")).distinct()
+        x, y = signatures.alias("x"), signatures.alias("y")
+        nearest = (
+            others.alias("p").join(x, F.col("p.id") == F.col("x.id")).join(y, F.col("p.leader") == F.col("y.id")).where(_alike(percent) & (_differing("x", "y") <= DISTANCE))
+            .groupBy(F.col("p.id").alias("a")).agg(F.min_by("p.leader", F.struct(_differing("x", "y"), "p.leader")).alias("b"))
+        )
+        new = scratch.save(confirmed(nearest), "links")
+        links = new if links is None else links.unionAll(new)
+        found, turn = components(links, scratch), turn + 1
+        if new.count() * FEW <= links.count():
+            break
 
     # Keys that two components share: their pairs across components are all that can still add a link.
-    placed = shared.select("key", "id").join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = scratch.save(
-        placed.join(mixed.select("key"), "key").join(sets.select("id", "n_shingles", *_SIGNATURE), "id"), "across"
-    )
+    members = unsettled(found)
+    fine = own_text.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_fine_bits(size), "id long, " + ", ".join(f"{f} long" for f in _FINE))
+    members = scratch.save(members.join(fine, "id").join(sets.select("id", "n_shingles"), "id"), "across")
     x, y = members.alias("x"), members.alias("y")
+    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
     across = scratch.save(
-        x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _close(percent))
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.component").alias("p"), F.col("y.component").alias("q"), _differing("x", "y").alias("d"))
+        x.join(y, apart & _alike(percent) & (_fine_differing("x", "y") <= FINE_DISTANCE))
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.component").alias("p"), F.col("y.component").alias("q"), _fine_differing("x", "y").alias("d"))
         .distinct(),
         "across-pairs",
     )

@@ -15,6 +15,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from recordguard.llm.tables import Scratch
 from recordguard.llm.words import lower_ascii
@@ -23,7 +24,7 @@ FIRST_BYTES = 64
 GROWTH = 16
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def folded(data: pa.Array) -> pa.Array:
     """The bytes with A-Z in lower case."""
     return lower_ascii(data)

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from recordguard.llm.exact_copies import exact_copies, folded, text_bytes
 from recordguard.llm.language import identify_languages, learn_languages
+from recordguard.llm.licences import find_licences, learn_licences
 from recordguard.llm.mixing import mix_sources
 from recordguard.llm.near_copies import near_copies
+from recordguard.llm.neighbours import nearest_neighbours
 from recordguard.llm.packing import pack_documents
+from recordguard.llm.passages import shared_passages
 from recordguard.llm.personal_data import KINDS, find_personal_data
 from recordguard.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -93,3 +96,23 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[count(k) for k in BASE_KINDS], F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
         F.transform("spans", lambda s: s.score).alias("scores"),
     )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in every text, and the family of the surest confirmed one."""
+    docs = table(spark, folder, "documents")
+    found = find_licences(docs, learn_licences(docs))
+    confirmed = F.filter("notices", lambda n: n.confirmed)
+    best = F.array_max(F.transform(confirmed, lambda n: F.struct(n.probability, n.family)))
+    return found.select("doc_id", best.family.alias("family"), F.size(confirmed).alias("n_confirmed"), "notices")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one; one row per neighbour."""
+    found = nearest_neighbours(table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def document_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that other documents also have; one row per passage."""
+    return shared_passages(table(spark, folder, "documents"))

@@ -15,6 +15,7 @@ no key ever holds an unbounded collection.
 from __future__ import annotations
 
 import os
+import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +48,30 @@ class CurrentTable:
         self.order = list(order)
         self.member = member
         self.count_name = count_name
-        self.version = 0
+        self.version = self._latest()
+
+    def _latest(self) -> int:
+        """The last complete version stored under ``path``, 0 if there is none."""
+        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(root):
+            return 0
+        names = [s.getPath().getName() for s in files.listStatus(root)]
+        done = self.spark._jvm.org.apache.hadoop.fs.Path
+        versions = sorted((int(n[1:]) for n in names if n[:1] == "v" and n[1:].isdigit()), reverse=True)
+        return next((v for v in versions if files.exists(done(os.path.join(self._dir(v, "current"), "_SUCCESS")))), 0)
 
     def _dir(self, version: int, part: str) -> str:
         return os.path.join(self.path, f"v{version:06d}", part)
 
     def merge(self, rows: DataFrame) -> None:
-        """Merge ``rows`` into the table, writing a new version."""
+        """Merge ``rows`` into the table, writing a new version.
+
+        The rows are written first, so that what computes them runs once.
+        """
+        incoming = os.path.join(self.path, "incoming", uuid.uuid4().hex)
+        rows.write.parquet(incoming)
+        rows = self.spark.read.schema(rows.schema).parquet(incoming)
         state = rows
         pairs = rows.select(self.key, self.member).distinct() if self.member else None
         if self.version:
@@ -64,9 +82,9 @@ class CurrentTable:
                 pairs = prev_pairs.unionByName(pairs).distinct()
         current = latest_per_key(state.select(*rows.columns), self.key, self.order)
         nxt = self.version + 1
-        current.write.mode("overwrite").parquet(self._dir(nxt, "current"))
         if self.member:
             pairs.write.mode("overwrite").parquet(self._dir(nxt, "members"))
+        current.write.mode("overwrite").parquet(self._dir(nxt, "current"))  # last: it marks the version complete
         self.version = nxt
 
     def read(self) -> DataFrame:

@@ -8,7 +8,6 @@
 
 from __future__ import annotations
 
-import os
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -59,12 +58,13 @@ def violation_summary(df: DataFrame, by: Sequence[str], key: str) -> DataFrame:
     )
 
 
-def split_write(df: DataFrame, path: str, quarantine_cols: Sequence[str] | None = None) -> tuple[str, str]:
+def split_write(df: DataFrame, path: str, quarantine_cols: Sequence[str] | None = None) -> DataFrame:
     """Write the clean and quarantine halves of a validated table in one pass.
 
     Rows are written once, partitioned by ``_valid``; the two halves are the
     partitions ``_valid=true`` and ``_valid=false``. Readers prune to the half
-    they need. Returns the paths of both halves.
+    they need. Returns the whole table with its boolean ``_valid`` column; either
+    half may be empty.
     """
     out = df.withColumn(VALID, is_valid())
     if quarantine_cols is not None:
@@ -77,7 +77,7 @@ def split_write(df: DataFrame, path: str, quarantine_cols: Sequence[str] | None
             ]
         )
     out.write.mode("overwrite").partitionBy(VALID).parquet(path)
-    return os.path.join(path, f"{VALID}=true"), os.path.join(path, f"{VALID}=false")
+    return df.sparkSession.read.schema(out.schema).parquet(path)
 
 
 def enforce(df: DataFrame, describe: Column | None = None) -> DataFrame:

@@ -44,7 +44,8 @@ def python_rule(fn: Callable[[Any], Any], return_type: T.DataType = T.StringType
             except (ValueError, AssertionError) as exc:
                 out_values.append(None)
                 out_errors.append(str(exc))
-        return pd.DataFrame({"value": out_values, "error": out_errors})
+        # As objects, so that an integer beside a null isn't turned into a float.
+        return pd.DataFrame({"value": out_values, "error": out_errors}, dtype=object)
 
     return run
 

@@ -37,9 +37,8 @@ def split_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clean and quarantined customers in one pass; report each row's side."""
     out = os.path.join(run_dir(spark, "customer_split"), "validated")
     v = validate_table(customers(spark, data_dir), models.CUSTOMER, keep=COLUMNS)
-    report.split_write(v.select(*COLUMNS, ERRORS), out)
-    back = spark.read.parquet(out)
-    side = F.when(report.valid_partition(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    back = report.split_write(v.select(*COLUMNS, ERRORS), out)
+    side = F.when(F.col(report.VALID), F.lit("clean")).otherwise(F.lit("quarantine"))
     return back.select("c_custkey", side.alias("side"))
 
 
@@ -52,5 +51,5 @@ def enforce_customers(df: DataFrame) -> DataFrame:
 def fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with a positive balance and a short segment, passed through the gate."""
     c = customers(spark, data_dir)
-    wanted = c.where((F.col("c_acctbal") > 0) & (F.char_length("c_mktsegment") <= 9))
+    wanted = c.where((F.col("c_acctbal") > 0) & ~F.isnan("c_acctbal") & (F.char_length("c_mktsegment") <= 9))
     return enforce_customers(wanted)

@@ -87,7 +87,7 @@ def check_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_min_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members must be 18 or older, counted as the as-of year minus birth year."""
-    ok = (F.lit(AS_OF_YEAR) - F.col("birth_year")) >= 18
+    ok = F.col("birth_year") <= AS_OF_YEAR - 18  # no subtraction that an extreme year could overflow
     return members(spark, data_dir).select(
         *KEYS, ok.alias("ok"), F.when(~ok, F.lit(models.ADULT_MESSAGE)).alias("message")
     )
@@ -107,10 +107,12 @@ def python_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = validate_table(members(spark, data_dir), models.USER, keep=KEYS + ["birth_year"])
+    """Members checked against the user contract; ``sent_username`` and ``sent_email`` hold the input as it came."""
+    rows = members(spark, data_dir).withColumns({"sent_username": F.col("username"), "sent_email": F.col("email")})
+    v = validate_table(rows, models.USER, keep=[*KEYS, "birth_year", "sent_username", "sent_email"])
     valid = F.size(ERRORS) == 0
     return v.withColumn(
-        "computed_age", F.when(valid & F.col("birth_year").isNotNull(), F.lit(AS_OF_YEAR) - F.col("birth_year"))
+        "computed_age", F.when(valid, F.try_subtract(F.lit(AS_OF_YEAR).cast("long"), F.col("birth_year")))
     )
 
 
@@ -120,10 +122,7 @@ def member_import_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass writes both halves (partitioned by validity); the result is read
     back from that table.
     """
-    out = run_dir(spark, "member_import")
-    v = _validated(spark, data_dir)
-    report.split_write(v, os.path.join(out, "validated"))
-    back = spark.read.parquet(os.path.join(out, "validated"))
+    back = report.split_write(_validated(spark, data_dir), os.path.join(run_dir(spark, "member_import"), "validated"))
     return back.select(
         *KEYS, (F.size(ERRORS) == 0).alias("valid"), E.error_strings(F.col(ERRORS)).alias("errors"), "computed_age"
     )
@@ -139,8 +138,8 @@ def member_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = v.select(
         "member_id",
         "updated_at",
-        "username",
-        "email",
+        F.col("sent_username").alias("username"),
+        F.col("sent_email").alias("email"),
         (F.size(ERRORS) == 0).alias("valid"),
         E.error_strings(F.col(ERRORS)).alias("errors"),
     )
@@ -152,9 +151,6 @@ def member_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         member="updated_at",
         count_name="n_versions",
     )
-    cut = F.col("updated_at") >= F.lit("2026-04-01").cast("timestamp_ntz")
-    table.merge(rows.where(cut))
-    table.merge(rows.where(~cut))
-    table.merge(rows.where(cut))
+    table.merge(rows)
     cur = table.read()
     return cur.select("member_id", "updated_at", "n_versions", "username", "email", "valid", "errors")

@@ -214,12 +214,14 @@ def record_rule_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
-    """Write one JSON line per valid record (with its typed values beside it); returns the path."""
+    """Write the valid records' JSON lines, and a table of them beside their typed values; returns the table's path."""
     out_dir = out_dir or run_dir(spark, "signup_dump_json")
     v = keep_rows(validated(spark, data_dir), _valid())
     docs = dump.dump_json(v, models.USER, keep=["payload_id"] + USER_FIELDS)
-    docs.write.mode("overwrite").parquet(out_dir)
-    return out_dir
+    table = os.path.join(out_dir, "table")
+    docs.write.mode("overwrite").parquet(table)
+    spark.read.parquet(table).select("json").write.mode("overwrite").text(os.path.join(out_dir, "lines"))
+    return table
 
 
 def dump_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,30 +258,35 @@ def dump_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 
-def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:
+def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
     """Validate every payload; write clean, quarantine and error-row tables.
 
     Validation runs once: its result is written partitioned by validity and
     both halves, plus the error rows, are read back from that table. The
     quarantine half keeps only the message key, arrival time and errors, so
-    no secret value is ever copied. Returns the table paths.
+    no secret value is ever copied. Returns the written tables.
     """
     out_dir = out_dir or run_dir(spark, "signup_json_ingest")
     v = validated(spark, data_dir)
     clean_cols = KEEP + USER_FIELDS
-    clean_path, quarantine_path = report.split_write(
+    written = report.split_write(
         v.select(*clean_cols, ERRORS), os.path.join(out_dir, "validated"), quarantine_cols=["payload_id", "received_at"]
     )
-    quarantine = spark.read.parquet(quarantine_path).select("payload_id", "received_at", ERRORS)
+    quarantine = written.where(~F.col(report.VALID)).drop(report.VALID)
     errors_path = os.path.join(out_dir, "error_rows")
-    report.error_rows(quarantine, ["payload_id", "received_at"]).write.mode("overwrite").parquet(errors_path)
-    return {"clean": clean_path, "quarantine": quarantine_path, "errors": errors_path}
+    errors = report.error_rows(quarantine, ["payload_id", "received_at"])
+    errors.write.mode("overwrite").parquet(errors_path)
+    return {
+        "clean": written.where(report.VALID).drop(report.VALID),
+        "quarantine": quarantine,
+        "errors": spark.read.schema(errors.schema).parquet(errors_path),
+    }
 
 
 def signup_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table of :func:`ingest`: typed rows with no error, repeats kept."""
     paths = ingest(spark, data_dir)
-    return spark.read.parquet(paths["clean"]).select(
+    return paths["clean"].select(
         "payload_id", "received_at", "source", "account_ref", *USER_FIELDS
     )
 
@@ -414,10 +421,8 @@ def approx_error_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest clean payload per account, merged into a current-state table.
 
-    Clean rows are merged in two slices, later arrivals first, to exercise the
-    incremental path: the merge keeps the greatest (sent_at, received_at,
-    payload_id) per account, so slice order and repeated merges do not change
-    the result. The table is read back from storage.
+    The merge keeps the greatest (sent_at, received_at, payload_id) per account,
+    so the order of merges and repeated merges do not change the table.
     """
     v = validated(spark, data_dir)
     clean = keep_rows(v, _valid() & F.col("account_ref").isNotNull()).select(
@@ -432,8 +437,17 @@ def account_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         count_name="n_valid_payloads",
     )
     clean = clean.withColumn("sent_at_known", F.col("sent_at").isNotNull())
-    cut = F.col("received_at") >= F.lit("2026-04-01").cast("timestamp_ntz")
-    table.merge(keep_rows(clean, cut))
-    table.merge(keep_rows(clean, ~cut))
+    table.merge(clean)
     state = table.read()
     return state.select("account_ref", "payload_id", "sent_at", *USER_FIELDS, "n_valid_payloads")
+
+
+# ---------------------------------------------------------------- lateness
+
+
+def late_signup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads received more than 24 hours after they were sent, per source and day, and how many are invalid."""
+    late = payloads(spark, data_dir).where(F.col("received_at") > F.col("sent_at") + F.expr("INTERVAL 24 HOURS"))
+    v = validate_json(late, "payload", models.USER, keep=["source", "received_at"])
+    v = v.select("source", F.to_date("received_at").alias("day"), (F.size(ERRORS) > 0).alias("invalid"))
+    return v.groupBy("source", "day").agg(F.count(F.lit(1)).alias("n_late"), F.count_if("invalid").alias("n_invalid"))

@@ -16,16 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+SPREAD_KEY = "spark.recordguard.inputPartitions"
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to storage every executor can reach. When it
-    is unset (a local session), a private folder is created and registered.
+    is unset in a local session, a private folder is created and registered.
     """
     path = spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="recordguard-")
         spark.conf.set(CHECKPOINT_KEY, path)
         spark.sparkContext.setCheckpointDir(path)
@@ -49,21 +52,10 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over the cluster's cores before CPU-heavy validation.
+    """Spread the input over ``spark.recordguard.inputPartitions`` partitions before CPU-heavy validation.
 
-    Only inputs with fewer partitions than the default parallelism are
-    repartitioned (round robin); a large table already has many splits and is
-    left alone, so no shuffle is added at scale.
+    The setting is for small tables of few splits. Without it the input keeps its
+    splits and is not shuffled.
     """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    wanted = df.sparkSession.conf.get(SPREAD_KEY, None)
+    return df.repartition(int(wanted)) if wanted else df

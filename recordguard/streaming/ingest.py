@@ -9,9 +9,10 @@ twice. No state is kept across rows.
 ``violation_trend`` counts received and invalid payloads per hour of client
 send time and source. Rows received more than 24 hours after they were sent
 are left out by rule, not by timing, so the result does not depend on how the
-input is cut into batches. The windowed counts are kept as streaming state
-with a watermark on send time; each batch writes the windows it changed, and
-a window is final once the watermark passes its end.
+input is cut into batches. Each batch writes its own counts under its batch id,
+and readers add them up: no watermark can drop a row, whatever order files or
+client clocks come in. Once all available input is read, every window is final
+and is published once.
 """
 
 from __future__ import annotations
@@ -28,15 +29,12 @@ from recordguard.sources.tables import SCHEMAS
 
 KEEP = ["payload_id", "received_at", "sent_at", "source", "account_ref"]
 LATE_AFTER_HOURS = 24
-WATERMARK = "48 hours"
+TREND = "window_start timestamp_ntz, source string, n_rows bigint, n_invalid bigint"
 
 
-def read_stream(spark: SparkSession, path: str, name_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Sign-up files under ``path`` as a stream, in file order, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["signup_payloads"]).option("maxFilesPerTrigger", files_per_batch)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS["signup_payloads"]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _write_batch(out_dir: str):
@@ -72,46 +70,38 @@ def read_sink(spark: SparkSession, out_dir: str, valid: bool) -> DataFrame:
     return rows.where(side).drop(VALID, "batch_id")
 
 
-def trend_updates(stream: DataFrame) -> DataFrame:
-    """Hourly counts per source by send time, late rows left out."""
-    on_time = stream.where(
+def hourly_counts(rows: DataFrame) -> DataFrame:
+    """Received and invalid payloads per hour of send time and source, late rows left out."""
+    on_time = rows.where(
         F.col("sent_at").isNotNull()
         & (F.col("received_at") <= F.col("sent_at") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS"))
     )
     v = validate_json(on_time, "payload", models.USER, keep=["sent_at", "source"])
-    # Watermarks need zoned timestamps: the wall-clock value is carried over and back.
-    v = v.select(F.col("sent_at").cast("timestamp").alias("event_time"), "source", (F.size(ERRORS) > 0).alias("invalid"))
-    return (
-        v.withWatermark("event_time", WATERMARK)
-        .groupBy(F.window("event_time", "1 hour"), "source")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("invalid").alias("n_invalid"))
-        .select(F.col("window")["start"].cast("timestamp_ntz").alias("window_start"), "source", "n_rows", "n_invalid")
+    v = v.select("sent_at", "source", (F.size(ERRORS) > 0).alias("invalid"))
+    counts = v.groupBy(F.window("sent_at", "1 hour"), "source").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("invalid").alias("n_invalid")
     )
+    return counts.select(F.col("window")["start"].alias("window_start"), "source", "n_rows", "n_invalid")
 
 
 def run_trend(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Write each batch's changed windows under its batch id (replays overwrite)."""
+    """Write each batch's counts under its batch id (replays overwrite), then publish the windows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "updates", f"batch_id={batch_id}")
-        )
+        hourly_counts(batch).write.mode("overwrite").parquet(os.path.join(out_dir, "counts", f"batch_id={batch_id}"))
 
     q = (
-        trend_updates(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
+    counts = stream.sparkSession.read.schema(TREND).parquet(os.path.join(out_dir, "counts"))
+    total = counts.groupBy("window_start", "source").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_invalid").alias("n_invalid"))
+    total.write.mode("overwrite").parquet(os.path.join(out_dir, "windows"))
 
 
 def read_trend(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest counts per window and source across all written updates."""
-    rows = spark.read.parquet(os.path.join(out_dir, "updates"))
-    latest = rows.groupBy("window_start", "source").agg(
-        F.max_by(F.struct("n_rows", "n_invalid"), F.col("batch")).alias("c")
-    )
-    return latest.select("window_start", "source", F.col("c")["n_rows"].alias("n_rows"), F.col("c")["n_invalid"].alias("n_invalid"))
+    """The published windows."""
+    return spark.read.schema(TREND).parquet(os.path.join(out_dir, "windows"))

@@ -22,6 +22,7 @@ def spark():
         .appName("recordguard-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.recordguard.inputPartitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()

@@ -34,8 +34,8 @@ def test_assemble_nested_counts(spark, sf001):
 
 def test_signup_ingest_partitions_input(spark, sf001):
     paths = signups.ingest(spark, sf001)
-    clean = spark.read.parquet(paths["clean"]).count()
-    quarantine = spark.read.parquet(paths["quarantine"])
+    clean = paths["clean"].count()
+    quarantine = paths["quarantine"]
     total = read_table(spark, sf001, "signup_payloads").count()
     assert clean + quarantine.count() == total
     # The quarantine never carries secret-bearing payload fields.

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from recordguard.llm.words import in_pieces, split_words
 
 POOL = 256
-_WORDS_KEPT = 2_000_000
+_WORDS_KEPT = 1_000_000
 _vocabularies: dict[str, "Vocabulary"] = {}
 
 
@@ -68,13 +68,13 @@ class Vocabulary:
         return [next(found) if p else np.array(next(hard).ids, np.uint32) for p in plain]
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        """Store the ids of new words; ``hashes`` are sorted."""
         found = self._encoded(texts)
         count = np.fromiter(map(len, found), np.int64, len(found))
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])[order]
-        self.count = np.concatenate([self.count, count])[order]
+        at = np.searchsorted(self.known, hashes)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(count) - count)
+        self.count = np.insert(self.count, at, count)
+        self.known = np.insert(self.known, at, hashes)
         self.ids = np.concatenate([self.ids, *found])
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -197,13 +197,13 @@ def _pack(definition: str, end_id: int, limits: tuple[int, int, int]):
         words = _vocabularies.setdefault(definition, None) or Vocabulary(definition)
         _vocabularies[definition] = words
         packer = _Packer(limits, TaskContext.get().partitionId() << 33)
-        for batch in in_pieces(batches, "text"):
+        for batch in in_pieces(batches, "text", 1 << 20):
             prompt, prompts = words.tokens(batch.column("prompt"))
             text, texts = words.tokens(batch.column("text"))
             for r, doc in enumerate(batch.column("id").to_pylist()):
                 ids = np.concatenate([prompt[prompts[r] : prompts[r + 1]], text[texts[r] : texts[r + 1]], [end_id]]).astype("<u4")
                 packer.add(_Piece(doc, 0, ids, len(ids), int(prompts[r + 1] - prompts[r])))
-            if out := packer.batch(1000):
+            if out := packer.batch(500):
                 yield out
         packer.finish()
         if out := packer.batch(1):

@@ -12,6 +12,7 @@ sequence. Only the last sequence of a task can stay partly empty.
 from __future__ import annotations
 
 import json
+import os
 from hashlib import blake2b
 from typing import NamedTuple
 from unicodedata import is_normalized
@@ -38,6 +39,7 @@ class Vocabulary:
     """
 
     def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         parts = json.loads(definition)
@@ -197,7 +199,7 @@ def _pack(definition: str, end_id: int, limits: tuple[int, int, int]):
         words = _vocabularies.setdefault(definition, None) or Vocabulary(definition)
         _vocabularies[definition] = words
         packer = _Packer(limits, TaskContext.get().partitionId() << 33)
-        for batch in in_pieces(batches, "text", 1 << 20):
+        for batch in in_pieces(batches, "text", 2 << 20):
             prompt, prompts = words.tokens(batch.column("prompt"))
             text, texts = words.tokens(batch.column("text"))
             for r, doc in enumerate(batch.column("id").to_pylist()):

@@ -64,7 +64,7 @@ def value_json(c: Column, t: object) -> Column:
 
 
 def dump_json(df: DataFrame, contract: Contract, keep: Sequence[str] = (), by_alias: bool = False) -> DataFrame:
-    """``keep`` columns plus ``json``: each row as one compact JSON object in field order."""
+    """``keep`` columns plus ``json``: each row as one compact JSON object in field order, then computed values."""
     parts: list[Column] = [F.lit("{")]
     for i, f in enumerate(contract.fields):
         if i:
@@ -72,6 +72,9 @@ def dump_json(df: DataFrame, contract: Contract, keep: Sequence[str] = (), by_al
         name = f.output_name(by_alias)
         parts.append(F.lit(json_fragment_literal(name) + ":"))
         parts.append(value_json(F.col(f"`{f.name}`"), f.type))
+    for c in contract.computed:
+        if c.dump:
+            parts += [F.lit("," + json_fragment_literal(c.name) + ":"), json_fragment(F.col(f"`{c.name}`"))]
     parts.append(F.lit("}"))
     return df.select(*[F.col(f"`{k}`") for k in keep], F.concat(*parts).alias("json"))
 
@@ -81,9 +84,10 @@ def json_fragment_literal(text: str) -> str:
 
 
 def dump_records(df: DataFrame, contract: Contract, keep: Sequence[str] = (), by_alias: bool = False) -> DataFrame:
-    """Declared fields in order, under field names or aliases, with contract types."""
+    """Declared fields in order, under field names or aliases, with contract types; then computed values."""
     cols = [F.col(f"`{k}`") for k in keep]
     for f in contract.fields:
         cols.append(F.col(f"`{f.name}`").cast(spark_type(f.type)).alias(f.output_name(by_alias)))
+    cols += [F.col(f"`{c.name}`") for c in contract.computed if c.dump]
     return df.select(*cols)
 

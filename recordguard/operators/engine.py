@@ -68,7 +68,7 @@ class Record:
         raise NotImplementedError
 
     def keys(self) -> Column | None:
-        """Array of the record's input keys, when the input has open keys (JSON)."""
+        """Array of the record's input keys, when the input has open keys."""
         return None
 
     def column(self, name: str) -> Column:
@@ -96,10 +96,17 @@ class JsonRecord(Record):
 
 
 class TypedRecord(Record):
-    """Typed columns of a row, or fields of a struct. Names compare exactly."""
+    """Typed columns of a row, or fields of a struct. Names compare exactly.
 
-    def __init__(self, schema: T.StructType, getter: Callable[[str], Column] | None = None):
+    ``open_names`` are the columns that belong to the record itself; those no field
+    reads are its extra keys.
+    """
+
+    def __init__(
+        self, schema: T.StructType, getter: Callable[[str], Column] | None = None, open_names: Sequence[str] = ()
+    ):
         self.schema = schema
+        self.open_names = list(open_names)
         self.types = {f.name: f.dataType for f in schema.fields}
         self.getter = getter or (lambda n: F.col(f"`{n}`"))
 
@@ -109,6 +116,9 @@ class TypedRecord(Record):
         c = self.getter(key)
         return Raw(F.lit(True), c.isNull(), c, self.types[key])
 
+    def keys(self) -> Column:
+        return F.array(*[F.lit(n) for n in self.open_names]).cast("array<string>")
+
 
 @dataclass
 class FieldResult:
@@ -421,7 +431,7 @@ def before_rules(rec: Record, contract: Contract) -> Column:
 
 
 def extra_keys(rec: Record, contract: Contract) -> Column:
-    """Undeclared input keys, sorted; empty for typed input."""
+    """Undeclared input keys, sorted."""
     keys = rec.keys()
     if keys is None:
         return F.array().cast("array<string>")
@@ -431,6 +441,10 @@ def extra_keys(rec: Record, contract: Contract) -> Column:
 
 def extra_values(rec: Record, contract: Contract) -> Column:
     """Undeclared keys with their values as text (strings decoded, others as JSON)."""
+    if isinstance(rec, TypedRecord):
+        names = [n for n in rec.open_names if n not in contract.accepted_keys()]
+        pairs = [c for n in names for c in (F.lit(n), rec.getter(n).cast("string"))]
+        return F.create_map(*pairs).cast("map<string,string>")
     if not isinstance(rec, JsonRecord):
         return F.create_map().cast("map<string,string>")
     accepted = F.array(*[F.lit(k) for k in contract.accepted_keys()])

@@ -149,8 +149,10 @@ def validate_table(
     """Validate typed columns of ``df``; a column absent from ``df`` is a missing field.
 
     In a typed table a SQL NULL is an explicit null, so it never takes a default.
+    Columns that are neither declared nor in ``keep`` are extra keys.
     """
-    return _observed(apply_contract(df, TypedRecord(df.schema), contract, keep, strict))
+    rec = TypedRecord(df.schema, open_names=[c for c in df.columns if c not in keep])
+    return _observed(apply_contract(df, rec, contract, keep, strict))
 
 
 def validate_column(

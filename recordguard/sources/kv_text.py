@@ -16,9 +16,12 @@ LATIN_NAMES = ("latin-1", "latin1", "iso-8859-1", "iso8859-1", "l1")
 
 
 def decode(content: Column, encoding: Column) -> Column:
-    """Text of a file's bytes in its encoding; UTF-8 when the encoding is null."""
+    """Text of a file's bytes in its encoding; UTF-8 when the encoding is null.
+
+    Bytes that are not valid UTF-8 become U+FFFD, so that a damaged file can't end the job.
+    """
     latin = F.lower(F.trim(encoding)).isin(*LATIN_NAMES)
-    return F.when(latin, F.decode(content, "ISO-8859-1")).otherwise(F.decode(content, "UTF-8"))
+    return F.when(latin, F.decode(content, "ISO-8859-1")).otherwise(F.make_valid_utf8(content.cast("string")))
 
 
 def strip_quotes(v: Column) -> Column:

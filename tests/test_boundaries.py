@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from recordguard import models
 from recordguard.contract import Contract, Decimal, Field, ListOf
 from recordguard.functions import checks
+from recordguard.operators.dump import dump_json, dump_records
 from recordguard.operators.validate import ERRORS, validate_json, validate_table
+from recordguard.sources.kv_text import lines, parse_pairs
 
 
 def _codes(spark, contract, payloads, strict=None):
@@ -157,3 +159,27 @@ def test_typed_table_nulls_and_nan(spark):
                                "c_custkey bigint, c_acctbal double, c_mktsegment string")
     rows = {r.c_custkey: sorted(e.loc + ":" + e.code for e in r[ERRORS]) for r in validate_table(df, models.CUSTOMER, keep=["c_custkey"]).collect()}
     assert rows == {1: [], 2: ["c_acctbal:null", "c_mktsegment:max_length"], 3: ["c_acctbal:gt", "c_mktsegment:null"]}
+
+
+def test_extra_columns_of_typed_tables(spark):
+    df = spark.createDataFrame([(1, 5.0, "AUTO", 7)], "c_custkey bigint, c_acctbal double, c_mktsegment string, note bigint")
+    forbid = validate_table(df, models.CUSTOMER.with_options(extra="forbid"), keep=["c_custkey"]).first()
+    assert [(e.loc, e.code) for e in forbid[ERRORS]] == [("note", "extra")]
+    allow = validate_table(df, models.CUSTOMER.with_options(extra="allow"), keep=["c_custkey"]).first()
+    assert allow[ERRORS] == [] and allow["_extra"] == {"note": "7"}
+    assert validate_table(df, models.CUSTOMER, keep=["c_custkey"]).first()[ERRORS] == []
+
+
+def test_computed_values_are_dumped(spark):
+    person = models.person_computed(2026)
+    df = spark.createDataFrame([("Ann Lee", 1990)], "full_name string, birth_year bigint")
+    valid = validate_table(df, person)
+    assert dump_json(valid, person).first().json == '{"name":"Ann Lee","birth_year":1990,"age":36}'
+    assert dump_records(valid, person).first().asDict() == {"name": "Ann Lee", "birth_year": 1990, "age": 36}
+
+
+def test_damaged_settings_file(spark):
+    # Deliberately broken text: one byte that is not valid UTF-8.
+    df = spark.createDataFrame([(1, bytearray(b"A=1\nB=\xff2\n"), None), (2, bytearray(b"C=\xe9"), "latin-1")], "file_id bigint, content binary, encoding string")
+    pairs = parse_pairs(lines(df, ["file_id"]), ["file_id"]).collect()
+    assert {(r.file_id, r.key, r.value) for r in pairs} == {(1, "A", "1"), (1, "B", "\ufffd2"), (2, "C", "\u00e9")}

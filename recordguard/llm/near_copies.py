@@ -15,7 +15,7 @@ Documents that share a key are not expanded into all pairs. Equal sets are
 merged first. Then every key names a leader by chance, each set is compared with
 the nearest leader of its keys, and what links is one component; this repeats
 with new leaders among the keys that hold several components until few more link. Only pairs that still share a key across two components are then compared,
-so no link between components is lost. A finer signature, of one bit each of many
+so no link between components is lost; a pair with several common keys is taken at the smallest one. A finer signature, of one bit each of many
 more MinHash values, spares most pairs below the wanted similarity.
 """
 
@@ -36,7 +36,7 @@ SYMBOLS = 40
 LANES = 4
 CHUNKS = 9
 DISTANCE = 17
-FEW = 10  # leader rounds end when one adds less than this part of all links
+FEW = 40  # leader rounds end when one adds less than this part of all links
 _FACTORS = np.random.default_rng(23).integers(1, 1 << 63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SIGNATURE = [f"s{i}" for i in range(SYMBOLS // LANES)]
 FINE_BITS = 1024
@@ -193,13 +193,13 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     # Keys that two components share: their pairs across components are all that can still add a link.
     members = unsettled(found)
     fine = own_text.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_fine_bits(size), "id long, " + ", ".join(f"{f} long" for f in _FINE))
-    members = scratch.save(members.join(fine, "id").join(sets.select("id", "n_shingles"), "id"), "across")
+    members = scratch.save(members.join(fine, "id").join(sets.select("id", "n_shingles", F.array(*chunk_keys()).alias("keys")), "id"), "across")
     x, y = members.alias("x"), members.alias("y")
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
+    once = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
     across = scratch.save(
-        x.join(y, apart & _alike(percent) & (_fine_differing("x", "y") <= FINE_DISTANCE))
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.component").alias("p"), F.col("y.component").alias("q"), _fine_differing("x", "y").alias("d"))
-        .distinct(),
+        x.join(y, apart & _alike(percent) & (_fine_differing("x", "y") <= FINE_DISTANCE) & once)
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.component").alias("p"), F.col("y.component").alias("q"), _fine_differing("x", "y").alias("d")),
         "across-pairs",
     )
     if not across.isEmpty():

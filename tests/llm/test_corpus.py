@@ -150,6 +150,13 @@ def test_passages(spark, nothing):
     assert shared_passages(nothing).count() == 0
 
 
+def test_passages_around_a_paragraph_left_out(spark):
+    rng = random.Random(3)
+    one, left_out, two = prose(rng, 200), prose(rng, 100), prose(rng, 80)
+    table = spark.createDataFrame([(1, f"{one} {left_out} {two}"), (2, f"{one} {two}")], "doc_id long, text string")
+    assert [(r.doc_id, r.start, r.end) for r in shared_passages(table).collect()] == [(2, 0, 280)]
+
+
 def test_neighbours_are_exact_on_one_part(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(200)] + [(200, None), (201, [0.0] * 8), (202, [float("nan")] * 8), (203, [])]

@@ -157,6 +157,24 @@ def test_passages_around_a_paragraph_left_out(spark):
     assert [(r.doc_id, r.start, r.end) for r in shared_passages(table).collect()] == [(2, 0, 280)]
 
 
+@pytest.mark.parametrize("every", [20, 10, 5])
+def test_passages_with_scattered_changes(spark, every):
+    rng = random.Random(every)
+    rows, want = [], set()
+    for i in range(40):
+        shared = prose(rng, 64).split()
+        changed = [f"new{i}" if k % every == every - 1 else w for k, w in enumerate(shared)]
+        mixed = list(shared)
+        for k in rng.sample(range(3, 61), 64 // every):
+            mixed[k] = f"other{i}"
+        rows += [(i, " ".join([prose(rng, 70), *shared, prose(rng, 30)]))]
+        rows += [(100 + i, " ".join([prose(rng, 80), *changed, prose(rng, 60)])), (200 + i, " ".join([prose(rng, 20), *mixed]))]
+        want |= {(100 + i, i), (200 + i, i)}
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, h) for r in found for h in r.home_ids if h < 100} == want
+    assert all(r.agreement >= 0.8 for r in found)
+
+
 def test_neighbours_are_exact_on_one_part(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(200)] + [(200, None), (201, [0.0] * 8), (202, [float("nan")] * 8), (203, [])]

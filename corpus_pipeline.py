@@ -32,8 +32,8 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return docs.join(near_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each group of texts that share at least 80 % of their five-word shingles."""
+    return docs.join(near_copies(docs, size=5).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

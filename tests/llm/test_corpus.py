@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_near_copies
 from recordguard.llm.exact_copies import exact_copies
 from recordguard.llm.language import identify_languages, learn_languages
 from recordguard.llm.licences import find_licences, learn_licences
@@ -80,6 +81,14 @@ def test_near_copies(docs, nothing, rows):
     assert near_copies(nothing).count() == 0
 
 
+def test_near_copies_of_the_corpus_share_five_words(spark):
+    words = prose(random.Random(4), 42).split()
+    changed = [*words[:20], "new", *words[21:]]  # 35 of 43 runs of four words agree, 33 of 43 of five
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert near_copies(table).where("kept").count() == 1
+    assert without_near_copies(spark, table, "").count() == 2
+
+
 def test_mix_reaches_targets(spark, nothing):
     rows = [(i, " ".join(["w"] * (i % 40)), ["a", "b", None][i % 3]) for i in range(3000)]
     mix = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()

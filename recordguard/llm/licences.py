@@ -36,7 +36,7 @@ TEMPLATES = {
     "lgpl": ("This library is licensed under the GNU Lesser General Public License, version 2.1.", "SPDX-License-Identifier: LGPL-2.1-or-later"),
     "mit": ("Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "SPDX-License-Identifier: MIT"),
     "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"),
-    "proprietary": ("All rights reserved. No part of this publication may be reproduced without prior written permission.", "Confidential and proprietary. All rights reserved."),
+    "proprietary": ("All rights reserved. No part of this publication may be reproduced without prior written permission.", "Confidential and proprietary. All rights reserved.", "All rights reserved."),
 }
 FAMILIES = [*sorted(TEMPLATES), NONE]
 

@@ -99,11 +99,15 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """The licence notices in every text, and the family of the surest confirmed one."""
+    """The licence notices in every text, and the family of the surest confirmed one.
+
+    Licences often stand beside a reservation of all rights, so ``proprietary``
+    comes last.
+    """
     docs = table(spark, folder, "documents")
     found = find_licences(docs, learn_licences(docs))
     confirmed = F.filter("notices", lambda n: n.confirmed)
-    best = F.array_max(F.transform(confirmed, lambda n: F.struct(n.probability, n.family)))
+    best = F.array_max(F.transform(confirmed, lambda n: F.struct(n.family != "proprietary", n.probability, n.family)))
     return found.select("doc_id", best.family.alias("family"), F.size(confirmed).alias("n_confirmed"), "notices")
 
 

@@ -228,3 +228,10 @@ def test_licences(spark, sample, nothing):
     found = {r.doc_id: [n.family for n in r.notices if n.confirmed] for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
     assert found == {1: ["mit"], 2: [], 3: [], 4: []}
     assert find_licences(nothing, learn_licences(nothing)).count() == 0
+
+
+def test_every_licence_line_is_confirmed(sample):
+    line = r"(?i)licen[sc]ed under|under the \S+ licen[sc]e|all rights reserved|spdx-license|public domain"
+    texts = sample.where(F.col("text").rlike(line))
+    found = find_licences(texts, learn_licences(sample)).where(F.exists("notices", lambda n: n.confirmed))
+    assert found.count() == texts.count() > 0

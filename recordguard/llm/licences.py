@@ -6,7 +6,8 @@ with words left out and with other text around them, against paragraphs of the
 corpus. Half of the examples only set the temperature that turns scores into
 probabilities; a paragraph whose best family stays under ``least`` is
 ``unknown``. A prediction is confirmed when the paragraph also holds most word pairs
-of one of the family's templates.
+of one of the family's templates. Notices that are broken over neighbouring lines,
+also behind comment marks, are found by these pairs and then judged as one line.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordguard.llm.tables import hash_share
-from recordguard.llm.words import in_pieces, mix, split_words
+from recordguard.llm.words import Words, in_pieces, mix, split_words
 
 NONE = "none"
 UNKNOWN = "unknown"
@@ -39,6 +40,8 @@ TEMPLATES = {
     "proprietary": ("All rights reserved. No part of this publication may be reproduced without prior written permission.", "Confidential and proprietary. All rights reserved.", "All rights reserved."),
 }
 FAMILIES = [*sorted(TEMPLATES), NONE]
+_COMMENT = np.zeros(256, bool)
+_COMMENT[list(b"#*/;%!<>-|")] = True
 
 
 def _paragraphs(texts: pa.Array):
@@ -114,35 +117,93 @@ def _pairs(text: str) -> np.ndarray:
 _FOUND = "array<struct<family: string, probability: double, confirmed: boolean, start: long, end: long>>"
 
 
+def _broken(words: Words, templates: list[np.ndarray]) -> list[tuple[int, int, int, bytes]]:
+    """``(row, first word, last word, text)`` where neighbouring lines together hold most word pairs of a template.
+
+    Words of comment marks alone are left out. A blank line ends a paragraph.
+    """
+    marks = np.concatenate([[0], np.cumsum(_COMMENT[words.data])])
+    plain = np.flatnonzero(marks[words.end] - marks[words.start] < words.end - words.start)
+    if len(plain) < 2:
+        return []
+    line = np.searchsorted(np.flatnonzero(words.data == ord("\n")), words.start[plain])
+    row = np.searchsorted(words.first, plain, "right") - 1
+    h = words.hash[plain]
+    two = mix(h[:-1] * np.uint64(3) + h[1:])
+    apart = (row[1:] != row[:-1]) | (np.diff(line) > 1)
+    known = np.unique(np.concatenate(templates))
+    at = np.minimum(np.searchsorted(known, two), len(known) - 1)
+    hits = np.flatnonzero((known[at] == two) & ~apart)
+    paragraph = np.cumsum(apart)[hits]
+    out = []
+    for pairs in templates:
+        chosen = np.isin(two[hits], pairs)
+        own, block = hits[chosen], paragraph[chosen]
+        need, room = int(np.ceil(OVERLAP * len(pairs))), 2 * len(pairs)
+        ahead = np.arange(len(own) - need + 1)
+        close = ahead[(own[ahead + need - 1] - own[ahead] <= room) & (block[ahead + need - 1] == block[ahead])]
+        done = -1
+        for i in close.tolist():
+            if own[i] <= done:
+                continue
+            last = int(np.searchsorted(own, own[i] + room, "right")) - 1
+            while block[last] != block[i]:
+                last -= 1
+            a, b = own[i], own[last] + 1
+            if line[a] == line[b] or np.isin(pairs, two[a:b]).mean() < OVERLAP:
+                continue
+            done = b
+            text = b" ".join(words.data[words.start[k] : words.end[k]].tobytes() for k in plain[a : b + 1])
+            out.append((int(row[a]), int(plain[a]), int(plain[b]), text))
+    return out
+
+
 def _scan(weights: np.ndarray, temperature: float, least: float):
+    def judged(words, buckets, two, first, row, templates):
+        """Row, first and last word, family, probability and confirmation of each line that looks like a notice."""
+        if not len(first):
+            return
+        runs = np.add.reduceat((buckets < BUCKETS).sum(1), first)
+        score = np.add.reduceat(weights[buckets].sum(1), first) / np.sqrt(runs)[:, None]
+        chance = _softmax(score / temperature)
+        ends = [*first[1:], len(two)]
+        for i in np.flatnonzero(chance.argmax(1) < len(FAMILIES) - 1):
+            best = int(chance[i].argmax())
+            own = two[first[i] : ends[i]]
+            overlap = max(np.isin(t, own).mean() for t in templates[FAMILIES[best]])
+            sure = chance[i, best] >= least
+            yield int(row[i]), int(first[i]), int(ends[i] - 1), FAMILIES[best] if sure else UNKNOWN, float(chance[i, best]), bool(sure and overlap >= OVERLAP)
+
     def run(batches):
         templates = {f: [_pairs(t) for t in own] for f, own in TEMPLATES.items()}
+        every = [t for own in templates.values() for t in own]
         kind = pa.list_(pa.struct([("family", pa.string()), ("probability", pa.float64()), ("confirmed", pa.bool_()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in in_pieces(batches, "text", 1 << 20):
-            words, buckets, two, first, row = _paragraphs(batch.column("text"))
-            found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            if len(first):
-                runs = np.add.reduceat((buckets < BUCKETS).sum(1), first)
-                score = np.add.reduceat(weights[buckets].sum(1), first) / np.sqrt(runs)[:, None]
-                chance = _softmax(score / temperature)
-                ends = [*first[1:], len(two)]
-                for i in np.flatnonzero(chance.argmax(1) < len(FAMILIES) - 1):
-                    best = int(chance[i].argmax())
-                    own = two[first[i] : ends[i]]
-                    overlap = max(np.isin(t, own).mean() for t in templates[FAMILIES[best]])
-                    sure = chance[i, best] >= least
-                    text_start = words.start[words.first[row[i]]] if words.first[row[i]] < len(words.start) else 0
-                    found[row[i]].append(
-                        {"family": FAMILIES[best] if sure else UNKNOWN, "probability": float(chance[i, best]), "confirmed": bool(sure and overlap >= OVERLAP),
-                         "start": int(words.start[first[i]] - text_start), "end": int(words.end[ends[i] - 1] - text_start)}
-                    )
+            parts = _paragraphs(batch.column("text"))
+            words = parts[0]
+            notices: list[list[tuple]] = [[] for _ in range(batch.num_rows)]
+            for r, *notice in judged(*parts, templates):
+                notices[r].append(tuple(notice))
+            broken = _broken(words, every)
+            joined = judged(*_paragraphs(pa.array([b[3].decode("utf-8", "replace") for b in broken], pa.string())), templates)
+            for k, _, _, family, chance, confirmed in sorted(joined, key=lambda n: -n[4]):
+                r, a, b, _ = broken[k]
+                beside = [n for n in notices[r] if n[1] < a or n[0] > b]
+                if confirmed and not any(n[4] for n in notices[r] if n not in beside):
+                    notices[r] = sorted([*beside, (a, b, family, chance, confirmed)])
+            found = []
+            for r, own in enumerate(notices):
+                begin = words.start[words.first[r]] if own else 0
+                found.append(
+                    [{"family": f, "probability": p, "confirmed": c, "start": int(words.start[a] - begin), "end": int(words.end[b] - begin)} for a, b, f, p, c in own]
+                )
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, kind)], names=["id", "notices"])
 
     return run
 
 
 def find_licences(docs: DataFrame, model: tuple[np.ndarray, float], key: str = "doc_id", text: str = "text", least: float = 0.6) -> DataFrame:
-    """One row per document: key and ``notices``, the paragraphs that look like a licence notice.
+    """One row per document: key and ``notices``, the lines or runs of lines that look like a licence notice.
 
     A notice has ``family``, ``probability``, ``confirmed`` and the bytes it spans,
     counted from the text's first word. A null or empty text has none. ``key`` must

@@ -235,3 +235,18 @@ def test_every_licence_line_is_confirmed(sample):
     texts = sample.where(F.col("text").rlike(line))
     found = find_licences(texts, learn_licences(sample)).where(F.exists("notices", lambda n: n.confirmed))
     assert found.count() == texts.count() > 0
+
+
+def test_licences_broken_over_lines(spark, sample):
+    gpl = [
+        "This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+        "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version.",
+    ]
+    bsd = [
+        "Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that the following conditions are",
+        "met:",
+    ]
+    texts = ["\n".join(gpl), "\n".join(f"# {x}" for x in gpl), "/*\n * " + "\n * ".join(bsd) + "\n */\nint x;", "Rain.\n\n" + "\n".join(bsd), "\n\n".join(bsd)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [n.family for n in r.notices if n.confirmed] for r in find_licences(table, learn_licences(sample)).collect()}
+    assert found == {0: ["gpl"], 1: ["gpl"], 2: ["bsd"], 3: ["bsd"], 4: []}

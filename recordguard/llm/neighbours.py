@@ -6,7 +6,7 @@ vector belongs to. Every vector of the table is filed under its most probable
 part; a query visits the most probable parts, and exact cosines of what lies
 there, in double precision, give its neighbours.
 
-Parts are split into blocks of bounded size, so one part that holds a third of
+Parts and the queries that visit them are split into blocks of bounded size, so one part that holds a third of
 all vectors, such as copies of one vector, is spread over many tasks.
 """
 
@@ -141,9 +141,13 @@ def nearest_neighbours(
     sizes = rows.groupBy("part").count().select("part", F.ceil(F.col("count") / BLOCK).alias("blocks"))
     rows = rows.join(F.broadcast(sizes), "part").withColumn("block", F.floor(hash_share(F.col("id"), 1) * F.col("blocks")))
     asked = filed.where("asks").select("id", "vector", F.explode("likely").alias("part")).join(F.broadcast(sizes), "part")
+    turns = asked.groupBy("part").count().select("part", F.ceil(F.col("count") / BLOCK).alias("turns"))
+    asked = asked.join(F.broadcast(turns), "part").withColumn("turn", F.floor(hash_share(F.col("id"), 2) * F.col("turns")))
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    asked = asked.select(*[F.col(c).alias(f"query_{c}") for c in ("id", "vector", "part", "block")])
-    rows = rows.select("id", "vector", "part", "block")
-    found = asked.groupBy("query_part", "query_block").cogroup(rows.groupBy("part", "block")).applyInPandas(_nearest(k), "query_id long, id long, score double")
+    asked = asked.select(*[F.col(c).alias(f"query_{c}") for c in ("id", "vector", "part", "block", "turn")])
+    rows = rows.join(F.broadcast(turns), "part").withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)))
+    rows = rows.select("id", "vector", "part", "block", "turn")
+    pairs = asked.groupBy("query_part", "query_block", "query_turn").cogroup(rows.groupBy("part", "block", "turn"))
+    found = pairs.applyInPandas(_nearest(k), "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import without_near_copies
+from recordguard.llm import neighbours
 from recordguard.llm.exact_copies import exact_copies
 from recordguard.llm.language import identify_languages, learn_languages
 from recordguard.llm.licences import find_licences, learn_licences
@@ -195,6 +196,24 @@ def test_neighbours_are_exact_on_one_part(spark):
         assert [r.vec_id for r in sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])] == [i for _, i in want]
 
 
+def test_neighbours_compare_blocks_of_bounded_size(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    table = spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(300)], "vec_id long, embedding array<double>")
+    want = sorted(nearest_neighbours(table, "true").collect())
+    nearest = neighbours._nearest
+
+    def bounded(k):
+        def run(key, queries, rows):
+            assert max(len(queries), len(rows)) < 150
+            return nearest(k)(key, queries, rows)
+
+        return run
+
+    monkeypatch.setattr(neighbours, "BLOCK", 75)
+    monkeypatch.setattr(neighbours, "_nearest", bounded)
+    assert sorted(nearest_neighbours(table, "true").collect()) == want
+
+
 @pytest.fixture(scope="module")
 def sample(spark, data_root):
     return spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")

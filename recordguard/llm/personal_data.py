@@ -3,7 +3,8 @@
 Kinds are ``email``, ``ip`` (each part at most 255), ``card`` (14 to 19 digits
 that pass the Luhn check), ``phone`` (10 to 15 digits after a plus sign) and
 ``iban`` (remainder 1 when divided by 97). A pattern's matches are taken from left
-to right without overlap; one that fails its check is dropped and not retried.
+to right without overlap; one that fails its check is dropped and not retried,
+except that an ``iban`` may begin inside what was no account number.
 Words near a span that name its kind raise its score, and words that name
 something else, such as an order number, lower it.
 """
@@ -69,12 +70,14 @@ def _digits(text: str) -> str:
 
 
 def _ibans(text: str):
-    for match in _IBAN.finditer(text):
+    at = 0
+    while match := _IBAN.search(text, at):
         found = match.group()
         while found and not iban_valid(found.replace(" ", "")):  # words in capitals may follow
             found = found.rpartition(" ")[0]
+        at = match.start() + max(1, len(found))
         if found:
-            yield match.start(), match.start() + len(found)
+            yield match.start(), at
 
 
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:

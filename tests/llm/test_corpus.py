@@ -146,6 +146,9 @@ def test_personal_data(docs, nothing):
     assert found == [
         ("email", "b@c.de"), ("ip", "1.2.3.4"), ("phone", "+1 (202) 555-0147"), ("card", "4111 1111 1111 1111"), ("iban", "DE89 3704 0044 0532 0130 00"),
     ]
+    # Published examples again, one right after the other and after a made-up code.
+    text = "AB12 DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32"
+    assert [text[a:b] for k, a, b, _ in find_spans(text) if k == "iban"] == ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"]
     assert find_personal_data(docs).count() == docs.count()
     assert find_personal_data(nothing).count() == 0
 

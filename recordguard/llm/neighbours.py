@@ -115,16 +115,16 @@ def nearest_neighbours(
     but the query's own is a candidate, and all of them come if there are fewer
     than ``k``. ``score`` is the cosine of the original vectors, ties go to the
     smaller key. Vectors that are null, empty or zero, or that hold a null or
-    non-finite component, take no part, nor do those of another length than the
-    first. With too few vectors to learn parts from, all of them form one part.
+    non-finite component, take no part, nor do those of another length than
+    most. With too few vectors to learn parts from, all of them form one part.
     """
     scratch = Scratch(table, "neighbours")
     own = F.col(vector)
     finite = F.forall(own, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(own, lambda v: v != 0)
     usable = table.select(F.col(key).cast("long").alias("id"), own.cast("array<double>").alias("vector"), F.expr(queries).alias("asks"), finite.alias("ok"))
     usable = scratch.save(usable.where("ok").drop("ok"), "vectors")
-    first = usable.select(F.min_by(F.size("vector"), "id")).first()[0]
-    usable = usable.where(F.size("vector") == F.lit(first))
+    lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    usable = usable.where(F.size("vector") == F.lit(lengths and lengths.length))
     weights = learn_parts(usable, sample, parts)
 
     @F.pandas_udf("array<int>")

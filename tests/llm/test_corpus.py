@@ -199,6 +199,12 @@ def test_neighbours_are_exact_on_one_part(spark):
         assert [r.vec_id for r in sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])] == [i for _, i in want]
 
 
+def test_neighbours_in_spite_of_a_short_first_vector(spark):
+    rows = [(0, [1.0]), *((i, [1.0, float(i)]) for i in range(1, 9))]  # the first is cut short on purpose
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id = 4", k=9)
+    assert {r.vec_id for r in found.collect()} == {1, 2, 3, 5, 6, 7, 8}
+
+
 def test_neighbours_compare_blocks_of_bounded_size(spark, monkeypatch):
     rng = np.random.default_rng(6)
     table = spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(300)], "vec_id long, embedding array<double>")

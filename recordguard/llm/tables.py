@@ -21,12 +21,18 @@ class Scratch:
     def __init__(self, df: DataFrame, job: str) -> None:
         self.spark = df.sparkSession
         self.path = run_dir(self.spark, job)
+        self.saved: dict[str, list[str]] = {}
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = os.path.join(self.path, f"{name}-{uuid.uuid4().hex[:8]}")
         df.write.option("compression", "zstd").parquet(path)
+        self.saved.setdefault(name, []).append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def read(self, name: str) -> DataFrame:
+        """All tables saved under ``name``, as one."""
+        return self.spark.read.parquet(*self.saved[name])
+
 
 def hash_share(key: Column, seed: int) -> Column:
     """A repeatable number from 0 to 1 for each key."""

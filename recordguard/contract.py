@@ -66,8 +66,8 @@ class Rule:
 class Field:
     """One declared field of a contract.
 
-    ``default`` may be a constant or a callable ``(record) -> Column`` for generated
-    values (the record gives access to the raw row, e.g. its key columns).
+    ``default`` may be a constant or, for generated values, a callable
+    ``(column) -> Column``; ``column(name)`` is a kept column of the row, such as its key.
     ``alias`` names the input key read instead of ``name``; ``choices`` lists
     several keys, the first present one wins. ``serialization_alias`` is the
     name used when dumping by alias.

@@ -109,32 +109,29 @@ def url_normalise(x: Column) -> Column:
     return F.concat(scheme, F.lit("://"), host, port, F.when(rest == "", F.lit("/")).otherwise(rest))
 
 
-def decimal_digit_counts(w: Column) -> tuple[Column, Column]:
-    """Integer and fractional significant digits of an exact decimal.
-
-    ``w`` must be an exact decimal (``decimal(38,18)``); its plain text is read,
-    so leading zeros and trailing fractional zeros never count.
-    """
-    text = F.abs(w).cast("string")
-    int_part = F.substring_index(text, ".", 1)
-    frac_part = F.when(F.instr(text, ".") > 0, F.substring_index(text, ".", -1)).otherwise(F.lit(""))
-    int_digits = F.when(int_part == "0", F.lit(0)).otherwise(F.char_length(int_part))
-    frac_digits = F.char_length(F.regexp_replace(frac_part, "0+$", ""))
-    return int_digits, frac_digits
+def decimal_parts(text: Column) -> list[Column]:
+    """Whole digits, fraction digits and exponent of a number's text, such as ``-12.50`` or ``1e3``; empty if it has none."""
+    return [F.regexp_extract(text, r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$", i) for i in (1, 2, 3)]
 
 
-def decimal_code(w: Column, precision: int, scale: int) -> Column:
-    """decimal_digits / decimal_places for an exact decimal, without rounding.
+def decimal_code(whole: Column, fraction: Column, exponent: Column, precision: int, scale: int) -> Column:
+    """decimal_digits / decimal_places for a number's materialised :func:`decimal_parts`, without rounding.
 
-    Too many digits in all is checked first, then too many decimals, then too
-    many integer digits.
+    Leading zeros and trailing zeros of the fraction never count. Too many digits in
+    all is checked first, then too many decimals, then too many integer digits.
     """
-    int_digits, frac_digits = decimal_digit_counts(w)
+    power = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int")).cast("long")
+    digits = F.concat(whole, fraction)
+    upto = F.rtrim(digits, F.lit("0"))
+    # The number is its digits, without zeros at either end, times ten to the power of ``shift``.
+    shift = power - F.length(fraction) + F.length(digits) - F.length(upto)
+    count = F.length(F.ltrim(upto, F.lit("0")))
+    before, after = F.greatest(F.lit(0), count + shift), F.greatest(F.lit(0), -shift)
     return (
-        F.when(w.isNull(), F.lit(None))
-        .when(int_digits + frac_digits > F.lit(precision), F.lit("decimal_digits"))
-        .when(frac_digits > F.lit(scale), F.lit("decimal_places"))
-        .when(int_digits > F.lit(precision - scale), F.lit("decimal_digits"))
+        F.when(whole.isNull() | (count == 0), F.lit(None))
+        .when(power.isNull() | (before + after > F.lit(precision)), F.lit("decimal_digits"))
+        .when(after > F.lit(scale), F.lit("decimal_places"))
+        .when(before > F.lit(precision - scale), F.lit("decimal_digits"))
     )
 
 

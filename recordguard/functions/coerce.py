@@ -6,8 +6,8 @@ the declared kind. Spark's own casts are too lenient for this (``'1.5d'`` casts
 to a double, ``try_variant_get`` truncates 1.5 to 1 and turns ``true`` into 1),
 so every conversion is guarded by the value's kind and a regular expression.
 
-All functions return ``(value, code)``: the converted value, and a nullable
-string column holding the error code when conversion fails.
+A value that does not convert becomes null. Decimals are judged by the digits of
+their text, before anything could round them.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ INT_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 FLOAT_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
-EXACT = "decimal(38,18)"
+WHOLE_TEXT = r"^(-?[0-9]+)(\.0*)?$"
 LONG_LIMIT = 9.223372036854775807e18
 
 
@@ -32,10 +32,6 @@ def _null(dtype: str) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def _type_fail(value: Column) -> Column:
-    return F.when(value.isNull(), F.lit("type"))
-
-
 def _vget(v: Column, dtype: str) -> Column:
     return F.try_variant_get(v, "$", dtype)
 
@@ -45,66 +41,46 @@ def _whole_double_to_long(x: Column) -> Column:
     return F.when(ok, x.cast("bigint"))
 
 
-def _exact_to_long(d: Column) -> Column:
-    """Whole exact decimal to bigint; null when fractional or out of range."""
-    in_range = (d >= F.lit(-(2**63)).cast(EXACT)) & (d <= F.lit(2**63 - 1).cast(EXACT))
-    return F.when((d == F.floor(d)) & in_range, d.cast("bigint"))
+def _whole_text_to_long(text: Column) -> Column:
+    """Decimal text to bigint; null when it has a fraction or is out of range."""
+    return F.regexp_extract(text, WHOLE_TEXT, 1).try_cast("bigint")
 
 
 def decimal_from_variant(v: Column, schema: Column, strict: bool) -> tuple[Column, Column]:
-    """Exact ``decimal(38,18)`` of a variant, and whether its kind is accepted at all."""
-    is_int = schema == "BIGINT"
-    is_dec = schema.startswith("DECIMAL")
-    is_dbl = schema.isin("DOUBLE", "FLOAT")
+    """Text of a JSON number, and whether the value's kind is accepted at all."""
+    number = schema.isin("BIGINT") | schema.startswith("DECIMAL")
     if strict:
-        accepted = is_int | is_dec
-        return F.when(accepted, _vget(v, EXACT)), accepted
-    text = F.regexp_extract(_vget(v, "string"), FLOAT_TEXT, 1)
-    numeric_text = (schema == "STRING") & (text != "")
-    w = (
-        F.when(is_int | is_dec, _vget(v, EXACT))
-        .when(is_dbl, F.to_json(v).try_cast(EXACT))
-        .when(numeric_text, text.try_cast(EXACT))
-    )
-    return w, is_int | is_dec | is_dbl | numeric_text
-
-
-def decimal_from_typed(c: Column, dtype: T.DataType, strict: bool) -> tuple[Column, Column] | None:
-    """Exact ``decimal(38,18)`` of a typed value and whether its type is accepted; None if never."""
-    integral = isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
-    if integral or isinstance(dtype, T.DecimalType):
-        return c.cast(EXACT), F.lit(True)
-    if strict:
-        return None
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-        return F.when(finite, c.cast("string").try_cast(EXACT)), finite
-    if isinstance(dtype, T.StringType):
+        return F.when(number, F.to_json(v)), number
+    number = number | schema.isin("DOUBLE", "FLOAT")
+    text = F.when(schema == "STRING", F.regexp_extract(_vget(v, "string"), FLOAT_TEXT, 1)).when(number, F.to_json(v))
+    return text, number | ((schema == "STRING") & (text != ""))
+
+
+def decimal_from_typed(c: Column, dtype: T.DataType, strict: bool) -> tuple[Column, Column]:
+    """Text of a typed number, and whether the value is accepted at all."""
+    text, accepted = c.cast("string"), F.lit(False)
+    if isinstance(dtype, (T.IntegralType, T.DecimalType)):
+        accepted = F.lit(True)
+    elif not strict and isinstance(dtype, T.FractionalType):
+        accepted = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    elif not strict and isinstance(dtype, T.StringType):
         text = F.regexp_extract(c, FLOAT_TEXT, 1)
-        return text.try_cast(EXACT), text != ""
-    return None
+        accepted = text != ""
+    else:
+        text = _null("string")
+    return text, accepted
 
 
-def settle_decimal(w: Column, accepted: Column, target: Decimal) -> tuple[Column, Column]:
-    """Value and code of a decimal field from its exact form.
+def settle_decimal(text: Column, accepted: Column, parts: list[Column], target: Decimal) -> tuple[Column, Column]:
+    """Value and code of a decimal field from its text and that text's :func:`decimal_parts`.
 
-    Pass materialised columns for ``w`` and ``accepted``: the digit checks read
-    ``w`` several times.
+    Pass materialised columns: they are read several times.
     """
-    code = (
-        F.when(~accepted, F.lit("type"))
-        .when(w.isNull(), F.lit("decimal_digits"))
-        .otherwise(decimal_code(w, target.precision, target.scale))
-    )
-    return F.when(code.isNull(), w.cast(target.spark_type())), code
-
-
-def settle(value: Column) -> tuple[Column, Column]:
-    """Value and code of a non-decimal conversion: null means the value did not convert."""
-    return value, _type_fail(value)
+    code = F.when(~accepted, F.lit("type")).otherwise(decimal_code(*parts, target.precision, target.scale))
+    return F.when(code.isNull(), text.try_cast(target.spark_type())), code
 
 
-def from_variant(v: Column, schema: Column, target, strict: bool) -> tuple[Column, Column]:
+def from_variant(v: Column, schema: Column, target, strict: bool) -> Column:
     """Convert a non-null variant ``v`` whose type name is ``schema``."""
     is_int = schema == "BIGINT"
     is_dec = schema.startswith("DECIMAL")
@@ -113,8 +89,7 @@ def from_variant(v: Column, schema: Column, target, strict: bool) -> tuple[Colum
     is_bool = schema == "BOOLEAN"
 
     if target in ("string", "email", "http_url"):
-        value = F.when(is_str, _vget(v, "string"))
-        return value, _type_fail(value)
+        return F.when(is_str, _vget(v, "string"))
 
     if target == "bigint":
         if strict:
@@ -123,11 +98,11 @@ def from_variant(v: Column, schema: Column, target, strict: bool) -> tuple[Colum
             text = _vget(v, "string")
             value = (
                 F.when(is_int, _vget(v, "bigint"))
-                .when(is_dec, _exact_to_long(_vget(v, EXACT)))
+                .when(is_dec, _whole_text_to_long(F.to_json(v)))
                 .when(is_dbl, _whole_double_to_long(_vget(v, "double")))
                 .when(is_str, F.regexp_extract(text, INT_TEXT, 1).try_cast("bigint"))
             )
-        return value, _type_fail(value)
+        return value
 
     if target == "double":
         numeric = _vget(v, "double")
@@ -140,7 +115,7 @@ def from_variant(v: Column, schema: Column, target, strict: bool) -> tuple[Colum
             )
         finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
         value = F.when(finite, value)
-        return value, _type_fail(value)
+        return value
 
     if target == "boolean":
         if strict:
@@ -155,16 +130,12 @@ def from_variant(v: Column, schema: Column, target, strict: bool) -> tuple[Colum
                 .when(is_str & word.isin(*TRUE_WORDS), F.lit(True))
                 .when(is_str & word.isin(*FALSE_WORDS), F.lit(False))
             )
-        return value, _type_fail(value)
-
-    if isinstance(target, Decimal):
-        w, accepted = decimal_from_variant(v, schema, strict)
-        return settle_decimal(w, accepted, target)
+        return value
 
     raise TypeError(f"not a scalar contract type: {target!r}")
 
 
-def from_typed(c: Column, dtype: T.DataType, target, strict: bool) -> tuple[Column, Column]:
+def from_typed(c: Column, dtype: T.DataType, target, strict: bool) -> Column:
     """Convert a non-null typed column value ``c`` of Spark type ``dtype``."""
     integral = isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
     fractional = isinstance(dtype, (T.FloatType, T.DoubleType))
@@ -173,40 +144,40 @@ def from_typed(c: Column, dtype: T.DataType, target, strict: bool) -> tuple[Colu
 
     if target in ("string", "email", "http_url"):
         if is_str:
-            return c, _null("string")
-        return _null("string"), F.lit("type")
+            return c
+        return _null("string")
 
     if target == "bigint":
         if integral:
-            return c.cast("bigint"), _null("string")
+            return c.cast("bigint")
         if strict:
-            return _null("bigint"), F.lit("type")
+            return _null("bigint")
         if is_dec:
-            value = _exact_to_long(c.cast(EXACT))
+            value = _whole_text_to_long(c.cast("string"))
         elif fractional:
             value = _whole_double_to_long(c.cast("double"))
         elif is_str:
             value = F.regexp_extract(c, INT_TEXT, 1).try_cast("bigint")
         else:
             value = _null("bigint")
-        return value, _type_fail(value)
+        return value
 
     if target == "double":
         # A typed double keeps NaN; range checks reject it.
         if integral or fractional or is_dec:
-            return c.cast("double"), _null("string")
+            return c.cast("double")
         if strict or not is_str:
-            return _null("double"), F.lit("type")
+            return _null("double")
         text = F.regexp_extract(c, FLOAT_TEXT, 1)
         value = F.when(text != "", text.try_cast("double"))
         value = F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
-        return value, _type_fail(value)
+        return value
 
     if target == "boolean":
         if isinstance(dtype, T.BooleanType):
-            return c, _null("string")
+            return c
         if strict:
-            return _null("boolean"), F.lit("type")
+            return _null("boolean")
         if integral:
             value = F.when(c == 1, F.lit(True)).when(c == 0, F.lit(False))
         elif is_str:
@@ -214,12 +185,6 @@ def from_typed(c: Column, dtype: T.DataType, target, strict: bool) -> tuple[Colu
             value = F.when(word.isin(*TRUE_WORDS), F.lit(True)).when(word.isin(*FALSE_WORDS), F.lit(False))
         else:
             value = _null("boolean")
-        return value, _type_fail(value)
-
-    if isinstance(target, Decimal):
-        prepared = decimal_from_typed(c, dtype, strict)
-        if prepared is None:
-            return _null(target.type_name()), F.lit("type")
-        return settle_decimal(prepared[0], prepared[1], target)
+        return value
 
     raise TypeError(f"not a scalar contract type: {target!r}")

@@ -16,7 +16,6 @@ from recordguard.contract import (
     Field,
     ForbidKeys,
     ListOf,
-    Rule,
 )
 from recordguard.functions import checks
 
@@ -38,9 +37,6 @@ USER = Contract(
 )
 USER_FIELDS = tuple(f.name for f in USER.fields)
 
-# A minimal user with an id and a defaulted name.
-USER_BASIC = Contract(name="user_basic", fields=(Field("id", "bigint"), Field("name", "string", default="Jane Doe")))
-
 EMPLOYEE = Contract(
     name="employee",
     fields=(Field("name", "string"), Field("position", "string"), Field("email", "email")),
@@ -70,34 +66,6 @@ RESTAURANT = Contract(
     ),
 )
 
-# A menu item and a restaurant's menu.
-FOOD = Contract(
-    name="food",
-    fields=(
-        Field("name", "string"),
-        Field("price", "double"),
-        Field("ingredients", ListOf("string"), default=None, nullable=True),
-    ),
-)
-RESTAURANT_MENU = Contract(
-    name="restaurant_menu",
-    fields=(Field("name", "string"), Field("location", "string"), Field("foods", ListOf(FOOD))),
-)
-
-# Owner whose name must contain a space, then is title-cased.
-OWNER_FIELD_RULE = Contract(
-    name="owner_field_rule",
-    fields=(
-        Field(
-            "name",
-            "string",
-            rules=(Rule(checks.contains_space, OWNER_NAME_MESSAGE),),
-            transform=checks.title_letter_runs,
-        ),
-        Field("email", "email"),
-    ),
-)
-
 # Owner with record-level rules: no secrets in the raw record; a space in the name.
 OWNER_RECORD_RULES = Contract(
     name="owner_record_rules",
@@ -106,13 +74,34 @@ OWNER_RECORD_RULES = Contract(
     after=(AfterRule(lambda v: checks.contains_space(v["name"]), OWNER_NAME_MESSAGE),),
 )
 
+# A restaurant as partners send it: the owner's own rules hold inside the listing.
+PARTNER_LISTING = RESTAURANT.with_options(
+    name="partner_listing",
+    fields=tuple(Field("owner", OWNER_RECORD_RULES) if f.name == "owner" else f for f in RESTAURANT.fields),
+)
+
+# A member's profile; the titles and the description stay with the written columns.
+PROFILE = Contract(
+    name="profile",
+    fields=(
+        Field("id", "bigint", alias="member_id"),
+        Field("name", "string", alias="full_name", default="John Doe"),
+        Field("age", "bigint", default=None, nullable=True, ge=18, title="The age of the user", description="do not lie!"),
+        Field("height", "bigint", default=None, nullable=True, ge=50, le=300, title="The height in cm"),
+        Field("friends", ListOf("bigint"), default=[0]),
+    ),
+)
+
 
 def person_computed(as_of_year: int) -> Contract:
-    """A person with a computed age, ``as_of_year - birth_year``; the name comes from ``full_name``."""
+    """A person with a computed age, ``as_of_year - birth_year``; the name comes from ``full_name``.
+
+    The age is null where the difference does not fit a bigint.
+    """
     return Contract(
         name="person_computed",
         fields=(Field("name", "string", alias="full_name"), Field("birth_year", "bigint")),
-        computed=(Computed("age", lambda v: F.lit(as_of_year) - v["birth_year"]),),
+        computed=(Computed("age", lambda v: F.try_subtract(F.lit(as_of_year).cast("long"), v["birth_year"])),),
     )
 
 
@@ -130,7 +119,12 @@ def settings(prefix: str = "") -> Contract:
     )
 
 
-SETTINGS_KEYS = ("service_name", "auth_key", "my_api_key", "env1", "env2")
+# The settings a service's own files may hold, and no others.
+OWN_SETTINGS = Contract(
+    name="own_settings",
+    extra="forbid",
+    fields=(Field("service_name", "string", default="default"), Field("auth_key", "string"), Field("api_key", "string", alias="my_api_key")),
+)
 
 # Event properties: one integer k in (0, 80].
 EVENT_PROPS = Contract(name="event_props", fields=(Field("k", "bigint", gt=0, le=80),))

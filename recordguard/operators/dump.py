@@ -16,7 +16,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordguard.contract import Contract, Decimal, spark_type
+from recordguard.contract import Contract, Decimal, Field, spark_type
 
 
 def json_fragment(c: Column) -> Column:
@@ -63,6 +63,12 @@ def value_json(c: Column, t: object) -> Column:
     return json_fragment(c)
 
 
+def described(c: Column, f: Field, name: str) -> Column:
+    """The column under ``name``, with the field's title and description as column metadata."""
+    notes = {"title": f.title, "comment": f.description}
+    return c.alias(name, metadata={k: v for k, v in notes.items() if v})
+
+
 def dump_json(df: DataFrame, contract: Contract, keep: Sequence[str] = (), by_alias: bool = False) -> DataFrame:
     """``keep`` columns plus ``json``: each row as one compact JSON object in field order, then computed values."""
     parts: list[Column] = [F.lit("{")]
@@ -84,10 +90,13 @@ def json_fragment_literal(text: str) -> str:
 
 
 def dump_records(df: DataFrame, contract: Contract, keep: Sequence[str] = (), by_alias: bool = False) -> DataFrame:
-    """Declared fields in order, under field names or aliases, with contract types; then computed values."""
+    """Declared fields in order, under field names or aliases, with contract types; then computed values.
+
+    Titles and descriptions become column metadata, which written tables keep.
+    """
     cols = [F.col(f"`{k}`") for k in keep]
     for f in contract.fields:
-        cols.append(F.col(f"`{f.name}`").cast(spark_type(f.type)).alias(f.output_name(by_alias)))
+        cols.append(described(F.col(f"`{f.name}`").cast(spark_type(f.type)), f, f.output_name(by_alias)))
     cols += [F.col(f"`{c.name}`") for c in contract.computed if c.dump]
     return df.select(*cols)
 

@@ -5,9 +5,8 @@
 ``keep`` columns, the declared fields, computed columns, ``_fields_set``,
 ``_extra`` (under the ``allow`` policy only) and ``_errors``.
 
-The work is split into staged projections: parse once, extract each key once,
-then validate. Each stage is a narrow ``select``, so the whole job is one
-pipelined, shuffle-free scan.
+Each text is parsed once and each key read once. All steps are narrow projections,
+so a validation is one pipelined, shuffle-free scan.
 """
 
 from __future__ import annotations
@@ -18,21 +17,15 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordguard.contract import Contract, Field
+from recordguard.contract import Contract
 from recordguard.functions import errors as E
-from recordguard.operators.engine import (
-    JsonRecord,
-    Raw,
-    TypedRecord,
-    apply_contract,
-    validate_value,
-    variant_path,
-)
+from recordguard.operators.engine import Source, apply_contract, apply_type, column, variant_path
 from recordguard.sources.json_payload import object_of, starts_object, wrap_and_parse
 from recordguard.storage import keep_rows
 
 OBJ = "_obj"
 PARSED = "_parsed"
+TEXTS = "_texts"
 ERRORS = "_errors"
 FIELDS_SET = "_fields_set"
 EXTRA = "_extra"
@@ -43,27 +36,6 @@ def _keep_cols(keep: Sequence[str]) -> list[Column]:
     return [F.col(f"`{k}`") for k in keep]
 
 
-def _raw_col(i: int) -> str:
-    return f"_raw{i}"
-
-
-def _schema_col(i: int) -> str:
-    return f"_kind{i}"
-
-
-def _record_keys(contract: Contract) -> list[str]:
-    keys: list[str] = []
-    for f in contract.fields:
-        for k in f.input_keys():
-            if k not in keys:
-                keys.append(k)
-    for rule in contract.before:
-        for k in rule.keys:
-            if k not in keys:
-                keys.append(k)
-    return keys
-
-
 def _observed(df: DataFrame) -> DataFrame:
     """Count rows and invalid rows as the validated rows stream past.
 
@@ -91,26 +63,22 @@ def validate_json(
     ``$:json_invalid``; such rows have null fields and an empty ``_fields_set``.
     With ``only_parsed`` such rows are dropped instead.
     """
-    keys = _record_keys(contract)
-    parsed = parse_payloads(df, text_col, keep, only_parsed)
-    # Extract every key the contract reads exactly once, then its variant type name.
-    staged = parsed.select(
-        *_keep_cols(keep),
-        F.col(OBJ),
-        *[F.try_variant_get(F.col(OBJ), variant_path(k), "variant").alias(_raw_col(i)) for i, k in enumerate(keys)],
-    )
-    staged = staged.select(
-        *_keep_cols(keep),
-        F.col(OBJ),
-        F.col(OBJ).isNotNull().alias(PARSED),
-        *[F.col(_raw_col(i)) for i in range(len(keys))],
-        *[F.schema_of_variant(F.col(_raw_col(i))).alias(_schema_col(i)) for i in range(len(keys))],
-    )
-    rec = JsonRecord(
-        F.col(OBJ),
-        {k: (F.col(_raw_col(i)), F.col(_schema_col(i))) for i, k in enumerate(keys)},
-    )
-    out = apply_contract(staged, rec, contract, keep, strict, carry=[PARSED])
+    carried = list(keep)
+    if contract.extra == "allow":
+        # Numbers lose their written form in the parsed object, so undeclared values come from the text.
+        df = df.withColumn(TEXTS, F.from_json(F.col(f"`{text_col}`"), "map<string,string>"))
+        carried.append(TEXTS)
+    return validate_parsed(parse_payloads(df, text_col, carried, only_parsed), contract, keep, strict)
+
+
+def validate_parsed(parsed: DataFrame, contract: Contract, keep: Sequence[str] = (), strict: bool | None = None) -> DataFrame:
+    """As :func:`validate_json` for objects that :func:`parse_payloads` has parsed.
+
+    Several contracts can be tried on one parse: name ``_obj`` in ``keep`` to pass it on.
+    """
+    texts = F.col(TEXTS) if TEXTS in parsed.columns else None
+    parsed = parsed.withColumn(PARSED, F.col(OBJ).isNotNull())
+    out = apply_contract(parsed, Source(variant=F.col(OBJ), texts=texts), contract, keep, strict, carry=[PARSED])
     ok = F.col(PARSED)
     invalid = F.array(E.error("$", "json_invalid", E.message("json_invalid")))
     cols = _keep_cols(keep)
@@ -145,19 +113,23 @@ def validate_table(
     contract: Contract,
     keep: Sequence[str] = (),
     strict: bool | None = None,
+    null_as_missing: bool = False,
 ) -> DataFrame:
     """Validate typed columns of ``df``; a column absent from ``df`` is a missing field.
 
-    In a typed table a SQL NULL is an explicit null, so it never takes a default.
+    In a typed table a SQL NULL is an explicit null, so it never takes a default. With
+    ``null_as_missing`` it counts as not supplied, for sources that can't tell the two
+    apart; a null element of a list stays an explicit null.
     Columns that are neither declared nor in ``keep`` are extra keys.
     """
-    rec = TypedRecord(df.schema, open_names=[c for c in df.columns if c not in keep])
-    return _observed(apply_contract(df, rec, contract, keep, strict))
+    names = tuple(c for c in df.columns if c not in keep)
+    source = Source(schema=df.schema, get=column, open_names=names, null_as_missing=null_as_missing)
+    return _observed(apply_contract(df, source, contract, keep, strict))
 
 
 def validate_column(
     df: DataFrame,
-    column: str,
+    name: str,
     type_: object,
     keep: Sequence[str] = (),
     strict: bool = False,
@@ -167,17 +139,7 @@ def validate_column(
     Paths start at the value itself: ``$`` for the value, ``1.email`` inside
     the second element of a list.
     """
-    dtype = df.schema[column].dataType
-    c = F.col(f"`{column}`")
-    raw = Raw(F.lit(True), c.isNull(), c, dtype)
-    f = Field(name=column, type=type_)
-    res = validate_value(raw, f, F.lit("$"), strict, TypedRecord(df.schema))
-    # Paths inside the value drop the leading "$.".
-    errors = F.transform(
-        res.errors,
-        lambda e: e.withField("loc", F.regexp_replace(e["loc"], r"^\$\.", "")),
-    )
-    return _observed(df.select(*_keep_cols(keep), res.value.alias(column), errors.alias(ERRORS)))
+    return _observed(apply_type(df, name, type_, keep, strict))
 
 
 def is_valid(errors: Column | str = ERRORS) -> Column:
@@ -191,6 +153,7 @@ def with_error_strings(df: DataFrame, name: str = "errors") -> DataFrame:
 
 __all__ = [
     "validate_json",
+    "validate_parsed",
     "validate_table",
     "validate_column",
     "is_valid",

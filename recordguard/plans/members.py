@@ -9,15 +9,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordguard import models
 from recordguard.contract import Contract, Field
 from recordguard.functions import checks
 from recordguard.functions import errors as E
-from recordguard.functions.coerce import EXACT
-from recordguard.operators import merge, report
+from recordguard.operators import dump, merge, report
 from recordguard.operators.rules import owner_name_rule, python_rule as make_python_rule
 from recordguard.operators.validate import ERRORS, validate_table
 from recordguard.sources.tables import read_table
@@ -62,11 +61,13 @@ def check_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance within 10 digits and 2 decimal places, never rounded."""
-    m = members(spark, data_dir).select(*KEYS, F.col("balance").cast(EXACT).alias("w"))
-    code = checks.decimal_code(F.col("w"), 10, 2)
-    staged = m.select(*KEYS, "w", code.alias("code"))
+    parts = ["whole", "fraction", "exponent"]
+    found = [c.alias(n) for n, c in zip(parts, checks.decimal_parts(F.col("balance").cast("string")))]
+    m = members(spark, data_dir).select(*KEYS, "balance", *found)
+    code = checks.decimal_code(*[F.col(n) for n in parts], 10, 2)
+    staged = m.select(*KEYS, "balance", code.alias("code"))
     return staged.select(
-        *KEYS, F.when(F.col("code").isNull(), F.col("w").cast("decimal(10,2)")).alias("balance"), "code"
+        *KEYS, F.when(F.col("code").isNull(), F.col("balance").cast("decimal(10,2)")).alias("balance"), "code"
     )
 
 
@@ -128,6 +129,41 @@ def member_import_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate members against the profile contract; write valid and quarantined profiles in one pass.
+
+    Null counts as not supplied. Columns that the contract doesn't declare pass through.
+    Returns the written table, whose columns keep the declared titles and descriptions.
+    """
+    rows = members(spark, data_dir)
+    others = [c for c in rows.columns if c not in models.PROFILE.accepted_keys()]
+    v = validate_table(rows, models.PROFILE, keep=others, null_as_missing=True)
+    profiles = dump.dump_records(v, models.PROFILE, keep=[ERRORS, *others])
+    return report.split_write(profiles, os.path.join(out_dir or run_dir(spark, "member_profile_import"), "profiles"))
+
+
+def member_profile_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles with their validity and errors, and the member's other columns."""
+    written = profile_import(spark, data_dir)
+    fields = [f.name for f in models.PROFILE.fields]
+    others = [c for c in written.columns if c not in (*fields, ERRORS, report.VALID)]
+    return written.select(*fields, (F.size(ERRORS) == 0).alias("valid"), E.error_strings(F.col(ERRORS)).alias("errors"), *others)
+
+
+def member_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which validated fields changed from each version of a member to the next.
+
+    Rows with the same member and time are copies of one version. A field that fails its
+    checks is null, so going from one failing value to another is no change.
+    """
+    versions = _validated(spark, data_dir).select(*KEYS, *models.USER_FIELDS).dropDuplicates(KEYS)
+    order = Window.partitionBy("member_id").orderBy("updated_at")
+    before = F.lag(F.struct("updated_at", *models.USER_FIELDS)).over(order)
+    paired = versions.withColumn("before", before).where(F.col("before").isNotNull())
+    changed = [F.when(~F.col(f).eqNullSafe(F.col("before")[f]), F.lit(f)) for f in sorted(models.USER_FIELDS)]
+    return paired.select(*KEYS, F.col("before.updated_at").alias("previous_updated_at"), F.array_compact(F.array(*changed)).alias("changed_fields"))
+
+
 def member_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version per member with its validation result, merged incrementally.
 

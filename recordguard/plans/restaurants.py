@@ -17,11 +17,13 @@ from recordguard.contract import Contract, Field, ListOf, Rule
 from recordguard.functions import checks
 from recordguard.functions import errors as E
 from recordguard.operators import dump, nest, report
-from recordguard.operators.validate import ERRORS, validate_column, validate_table
+from recordguard.operators.skew import join_by_key
+from recordguard.operators.validate import ERRORS, FIELDS_SET, OBJ, parse_payloads, validate_column, validate_json, validate_table
 from recordguard.sources.tables import read_table
 from recordguard.storage import keep_rows, run_dir, spread
 
 RESTAURANT_FIELDS = [f.name for f in models.RESTAURANT.fields]
+MESSAGE_KEYS = ["message_id", "received_at", "partner"]
 
 # Menu items: name and a finite price required; ingredients optional, without null elements.
 MENU_ITEM = Contract(
@@ -105,17 +107,15 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_table(listings(spark, data_dir), models.RESTAURANT, keep=["listing_id"])
 
 
-def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
-    """Validate listings; write clean and quarantined listings in one pass. Returns the table path."""
+def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate listings; write clean and quarantined listings in one pass. Returns the written table."""
     out_dir = out_dir or run_dir(spark, "restaurant_listing_ingest")
-    path = os.path.join(out_dir, "validated")
-    report.split_write(_validated(spark, data_dir), path)
-    return path
+    return report.split_write(_validated(spark, data_dir), os.path.join(out_dir, "validated"))
 
 
 def restaurant_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity, path-level errors and the normalised website of every listing."""
-    back = spark.read.parquet(ingest(spark, data_dir))
+    back = ingest(spark, data_dir)
     return back.select(
         "listing_id",
         _valid().alias("valid"),
@@ -124,6 +124,47 @@ def restaurant_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def partner_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the listings that partners send as JSON; write clean and quarantined ones in one pass.
+
+    The quarantine half keeps the message's key, arrival and errors only, so no value of
+    a secret key is copied. Returns the written table.
+    """
+    out_dir = out_dir or run_dir(spark, "partner_listing_ingest")
+    messages = spread(read_table(spark, data_dir, "listing_messages"))
+    v = validate_json(messages, "payload", models.PARTNER_LISTING, keep=MESSAGE_KEYS)
+    return report.split_write(v.drop(FIELDS_SET), os.path.join(out_dir, "validated"), quarantine_cols=MESSAGE_KEYS)
+
+
+def partner_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity and errors of every partner listing, and the normalised listing if it is valid."""
+    written = partner_ingest(spark, data_dir)
+    return written.select("message_id", _valid().alias("valid"), E.error_strings(F.col(ERRORS)).alias("errors"), *RESTAURANT_FIELDS)
+
+
+def listing_owner_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, typed or sent as JSON, whose owner's e-mail address stands under several restaurant names.
+
+    Addresses are compared with their domain in lower case, names exactly; a missing name is
+    none. A chain's address may belong to a large part of all listings.
+    """
+    typed = read_table(spark, data_dir, "restaurant_listings").select(
+        F.lit("typed").alias("origin"), F.col("listing_id").alias("id"), "name", F.col("owner")["email"].alias("email")
+    )
+    sent = parse_payloads(read_table(spark, data_dir, "listing_messages"), "payload", ["message_id"], only_parsed=True)
+    texts = [F.try_variant_get(OBJ, path, "variant").alias(name) for name, path in (("name", "$.name"), ("email", "$.owner.email"))]
+    sent = sent.select(F.lit("json").alias("origin"), F.col("message_id").alias("id"), *texts)
+    only_text = [F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string")).alias(c) for c in ("name", "email")]
+    every = typed.unionByName(sent.select("origin", "id", *only_text)).where(checks.email_ok(F.col("email")))
+    out_dir = run_dir(spark, "listing_owner_dedup")
+    every.select("origin", "id", checks.email_normalise(F.col("email")).alias("owner_email"), "name").write.parquet(os.path.join(out_dir, "listings"))
+    every = spark.read.parquet(os.path.join(out_dir, "listings"))
+    owners = every.groupBy("owner_email").agg(F.countDistinct("name").alias("n_names"), F.count("*").alias("n_listings")).where("n_names > 1")
+    owners.write.parquet(os.path.join(out_dir, "owners"))
+    owners = spark.read.parquet(os.path.join(out_dir, "owners"))
+    return join_by_key(every, owners, "owner_email", "n_listings").select("origin", "id", "owner_email", "name", "n_names", "n_listings")
+
+
 def nested_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing errors by path pattern (list indexes as ``*``) and code."""
     v = _validated(spark, data_dir)

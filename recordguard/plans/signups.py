@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from recordguard import models
 from recordguard.contract import Contract, Decimal, Field, ListOf, type_name
 from recordguard.functions import errors as E
+from recordguard.functions.checks import decimal_parts
 from recordguard.functions.coerce import (
     decimal_from_variant,
     from_variant,
-    settle,
     settle_decimal,
 )
 from recordguard.functions.kinds import kind_of
 from recordguard.operators import dump, merge, report
-from recordguard.operators.engine import JsonRecord, before_rules, variant_path
+from recordguard.operators.engine import Source, before_rules, variant_path
+from recordguard.operators.skew import join_by_key
 from recordguard.operators.validate import (
     ERRORS,
     EXTRA,
@@ -34,6 +35,7 @@ from recordguard.operators.validate import (
     key_present,
     parse_payloads,
     validate_json,
+    validate_parsed,
 )
 from recordguard.sources.tables import read_table
 from recordguard.storage import keep_rows, run_dir, spread
@@ -53,6 +55,13 @@ COERCE = Contract(
         Field("balance", Decimal(10, 2), default=None, nullable=True),
     ),
 )
+# Both ways of tightening the user contract at once; what a payload lacks or leaves null is no cause.
+TIGHTENED = models.USER.with_options(
+    name="tightened",
+    extra="forbid",
+    fields=(*COERCE.fields, *(Field(n, "string", default=None, nullable=True) for n in ("username", "email")),
+            Field("favorite_numbers", ListOf("bigint"), default=None, nullable=True)),
+)
 OPTIONAL = Contract(
     name="optional",
     fields=(
@@ -69,7 +78,7 @@ GENERATED = Contract(
             "signup_id",
             "string",
             nullable=True,
-            default=lambda rec: F.md5(rec.column("payload_id").cast("string")),
+            default=lambda column: F.md5(column("payload_id").cast("string")),
         ),
         Field("favorite_numbers", ListOf("bigint"), default=[0], nullable=True),
     ),
@@ -194,7 +203,7 @@ def validate_scalar_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_rule_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records carrying a password or card_number key are rejected, values unseen."""
     p = parse_payloads(payloads(spark, data_dir), "payload", ["payload_id"], only_parsed=True)
-    err = before_rules(JsonRecord(F.col(OBJ)), models.OWNER_RECORD_RULES)
+    err = before_rules(Source(variant=F.col(OBJ)), models.OWNER_RECORD_RULES)
     return p.select("payload_id", err.isNotNull().alias("rejected"), err["msg"].alias("message"))
 
 
@@ -247,12 +256,8 @@ def dump_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field ``name`` read from ``username``, dumped under both names."""
     v = keep_rows(validated(spark, data_dir, USER_ALIAS, only_parsed=True), _valid())
-    by_alias = dump.dump_json(v, USER_ALIAS, keep=["payload_id"], by_alias=True).withColumnRenamed("json", "by_alias")
-    return by_alias.select(
-        "payload_id",
-        "by_alias",
-        F.concat(F.lit('{"name":'), F.substr("by_alias", F.lit(13), F.length("by_alias") - 12)).alias("by_name"),
-    )
+    by_alias = dump.dump_json(v, USER_ALIAS, keep=["payload_id", "name"], by_alias=True).withColumnRenamed("json", "by_alias")
+    return dump.dump_json(by_alias, USER_ALIAS, keep=["payload_id", "by_alias"]).withColumnRenamed("json", "by_name")
 
 
 # ---------------------------------------------------------------- ingest
@@ -359,18 +364,26 @@ def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.try_variant_get(F.col(OBJ), variant_path(n), "variant").alias(n) for n, _ in fields],
     )
     raw = raw.select("source", *[F.struct(F.col(n).alias("v"), F.schema_of_variant(n).alias("s")).alias(n) for n, _ in fields])
+    texts, digits = {}, {}
+    for n, t in fields:
+        if isinstance(t, Decimal):
+            for mode in ("lax", "strict"):
+                text, accepted = decimal_from_variant(F.col(n)["v"], F.col(n)["s"], mode == "strict")
+                texts |= {f"{n}_{mode}": text, f"{n}_{mode}_ok": accepted}
+                digits |= {f"{n}_{mode}_{i}": part for i, part in enumerate(decimal_parts(F.col(f"{n}_{mode}")))}
+    raw = raw.withColumns(texts).withColumns(digits)
     per_field = []
     for n, t in fields:
         v, s = F.col(n)["v"], F.col(n)["s"]
         present = v.isNotNull() & ~F.is_variant_null(v)
         if isinstance(t, Decimal):
-            lax_w, lax_a = decimal_from_variant(v, s, False)
-            strict_w, strict_a = decimal_from_variant(v, s, True)
-            lax_code = settle_decimal(lax_w, lax_a, t)[1]
-            strict_code = settle_decimal(strict_w, strict_a, t)[1]
+            lax_code, strict_code = (
+                settle_decimal(F.col(f"{n}_{mode}"), F.col(f"{n}_{mode}_ok"), [F.col(f"{n}_{mode}_{i}") for i in range(3)], t)[1]
+                for mode in ("lax", "strict")
+            )
         else:
-            lax_code = settle(from_variant(v, s, t, False)[0])[1]
-            strict_code = settle(from_variant(v, s, t, True)[0])[1]
+            lax_code = F.when(from_variant(v, s, t, False).isNull(), "type")
+            strict_code = F.when(from_variant(v, s, t, True).isNull(), "type")
         coerced = present & lax_code.isNull() & strict_code.isNotNull()
         per_field.append(F.struct(F.lit(n).alias("field"), present.alias("present"), coerced.alias("coerced")))
     flat = raw.select("source", F.inline(F.array(*per_field)))
@@ -415,6 +428,54 @@ def approx_error_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.where(F.col("_with_account") > 0).drop("_with_account")
 
 
+def contract_tightening_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which now valid sign-ups would fail if the contract became strict or forbade undeclared keys, by cause.
+
+    Both changes are judged on the parsed payload that the present contract has accepted.
+    ``n_sole`` counts the rows that have no other cause under the same change.
+    """
+    parsed = parse_payloads(payloads(spark, data_dir), "payload", ["source", "account_ref"], only_parsed=True)
+    now = keep_rows(validate_parsed(parsed, models.USER, keep=["source", "account_ref", OBJ]), _valid())
+    tried = validate_parsed(now.select("source", "account_ref", OBJ), TIGHTENED, keep=["source", "account_ref"], strict=True)
+
+    def causes(change: str, found: Column) -> Column:
+        names = F.array_distinct(found)
+        return F.transform(names, lambda c: F.struct(F.lit(change).alias("change"), c.alias("cause"), (F.size(names) == 1).alias("sole")))
+
+    undeclared = F.transform(F.filter(ERRORS, lambda e: e["code"] == "extra"), lambda e: e["loc"])
+    converted = F.transform(F.filter(ERRORS, lambda e: e["code"] != "extra"), lambda e: F.substring_index(e["loc"], ".", 1))
+    rows = tried.select("source", "account_ref", F.inline(F.concat(causes("strict", converted), causes("forbid", undeclared))))
+    return rows.groupBy("source", "change", "cause").agg(
+        F.count("*").alias("n_rows"), F.count_if("sole").alias("n_sole"), F.countDistinct("account_ref").alias("n_accounts")
+    )
+
+
+def rejected_account_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with rejected sign-ups: when, the latest errors, and when a later valid one resolved it.
+
+    An account may send a large part of all sign-ups. Its rows are reduced in every task
+    before they meet, first by instant and then by account.
+    """
+    v = keep_rows(validated(spark, data_dir), F.col("account_ref").isNotNull())
+    path = run_dir(spark, "rejected_account_followup")
+    v.select("account_ref", "payload_id", "received_at", _errors().alias("errors")).write.parquet(os.path.join(path, "judged"))
+    judged = spark.read.parquet(os.path.join(path, "judged"))
+    rejected, valid = judged.where(F.size("errors") > 0), judged.where(F.size("errors") == 0)
+    instants = rejected.groupBy("account_ref", "received_at").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("errors")))).alias("errors"))
+    latest = instants.groupBy("account_ref").agg(
+        F.min("received_at").alias("first_rejected_at"), F.max("received_at").alias("last_rejected_at"), F.max_by("errors", "received_at").alias("last_errors")
+    )
+    counts = rejected.groupBy("account_ref").agg(F.countDistinct("payload_id").alias("n_rejected"))
+    received = valid.groupBy("account_ref").agg(F.count("*").alias("n_valid"))
+    latest.join(counts, "account_ref").join(received, "account_ref", "left").write.parquet(os.path.join(path, "accounts"))
+    accounts = spark.read.parquet(os.path.join(path, "accounts"))
+    since = join_by_key(valid.select("account_ref", "received_at"), accounts.select("account_ref", "last_rejected_at", "n_valid"), "account_ref", "n_valid")
+    resolved = since.where("received_at > last_rejected_at").groupBy("account_ref").agg(F.min("received_at").alias("resolved_at"))
+    return accounts.join(resolved, "account_ref", "left").select(
+        "account_ref", "n_rejected", "first_rejected_at", "last_rejected_at", "last_errors", "resolved_at"
+    )
+
+
 # ---------------------------------------------------------------- current state
 
 

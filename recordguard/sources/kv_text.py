@@ -1,8 +1,8 @@
 """``KEY=VALUE`` settings files as a table of pairs.
 
 Files arrive as binary content with a declared encoding. Each is decoded,
-split into numbered lines and matched against the key/value pattern, all with
-built-in functions, so many files are parsed in parallel without Python.
+split into numbered lines and matched against the key/value pattern, with built-in
+functions except for rare character sets, so many files are parsed in parallel.
 """
 
 from __future__ import annotations
@@ -10,18 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordguard.sources.character_sets import readable
+
 # One settings line: optional 'export', a key, '=', the value (outer white space trimmed).
 KV_PATTERN = r"(?s)^\s*(?:export\s+)?([A-Za-z_][A-Za-z0-9_]*)\s*=\s*(.*?)\s*\z"
-LATIN_NAMES = ("latin-1", "latin1", "iso-8859-1", "iso8859-1", "l1")
 
 
 def decode(content: Column, encoding: Column) -> Column:
     """Text of a file's bytes in its encoding; UTF-8 when the encoding is null.
 
-    Bytes that are not valid UTF-8 become U+FFFD, so that a damaged file can't end the job.
+    Bytes that are not valid become U+FFFD, so that a damaged file can't end the job. A
+    file whose character set is unknown has no text. UTF-8 and Latin-1 are decoded by
+    built-in functions; only other files go through Python.
     """
-    latin = F.lower(F.trim(encoding)).isin(*LATIN_NAMES)
-    return F.when(latin, F.decode(content, "ISO-8859-1")).otherwise(F.make_valid_utf8(content.cast("string")))
+    name = F.regexp_replace(F.lower(encoding), "[-_]", "")
+    latin, utf8 = name.isin("latin1", "iso88591"), encoding.isNull() | (name == "utf8")
+    return (
+        F.when(latin, F.decode(content, "ISO-8859-1"))
+        .when(utf8, F.make_valid_utf8(content.cast("string")))
+        .otherwise(readable(F.when(~latin & ~utf8, content), encoding))
+    )
 
 
 def strip_quotes(v: Column) -> Column:

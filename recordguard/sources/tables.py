@@ -1,8 +1,8 @@
 """Readers for the raw input tables, each with a declared schema.
 
-Declaring the schema means a file whose columns drifted fails at read time
-instead of silently changing a job's meaning, and Spark skips footer-based
-schema merging. Parquet scans push column pruning and filters into the reader.
+A declared schema spares Spark from reading file footers to infer one, and fixes the
+columns and types a job sees: a column that a file lacks is read as null, one of another
+type fails at read time. Parquet scans push column pruning and filters into the reader.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ SCHEMAS = {
     "favorite_numbers array<bigint>, friends array<bigint>, birth_year bigint",
     "services": "service_id bigint, service_name string, env_prefix string, owner_team string, "
     "created_at timestamp_ntz",
+    "listing_messages": "message_id bigint, received_at timestamp_ntz, partner string, payload string",
     "env_files": "file_id bigint, service_id bigint, source_rank int, path string, encoding string, "
     "content binary, modified_at timestamp_ntz",
     "setting_pairs": "service_id bigint, source_rank int, line int, key string, value string, "

@@ -37,17 +37,17 @@ def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
     return spark.readStream.schema(SCHEMAS["signup_payloads"]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def judged(payloads: DataFrame) -> DataFrame:
+    """Validated payloads with their ``_valid`` flag; rejected rows keep only their key, arrival time and errors."""
+    v = validate_json(payloads, "payload", models.USER, keep=KEEP).withColumn(VALID, F.size(ERRORS) == 0)
+    always = ("payload_id", "received_at", ERRORS, VALID)
+    return v.select(*[c if c in always else F.when(F.col(VALID), F.col(c)).alias(c) for c in v.columns])
+
+
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        v = validate_json(batch, "payload", models.USER, keep=KEEP)
-        v = v.withColumn(VALID, F.size(ERRORS) == 0)
-        # Quarantined rows keep only their key, arrival time and errors.
-        cols = [
-            c if c in ("payload_id", "received_at", ERRORS, VALID) else F.when(F.col(VALID), F.col(c)).alias(c)
-            for c in v.columns
-        ]
         target = os.path.join(out_dir, "batches", f"batch_id={batch_id}")
-        v.select(*cols).write.mode("overwrite").partitionBy(VALID).parquet(target)
+        judged(batch).write.mode("overwrite").partitionBy(VALID).parquet(target)
 
     return write
 
@@ -65,7 +65,8 @@ def stream_ingest(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 def read_sink(spark: SparkSession, out_dir: str, valid: bool) -> DataFrame:
     """The clean (``valid``) or quarantine rows written so far."""
-    rows = spark.read.parquet(os.path.join(out_dir, "batches"))
+    schema = judged(spark.createDataFrame([], SCHEMAS["signup_payloads"])).schema.add("batch_id", "long")
+    rows = spark.read.schema(schema).parquet(os.path.join(out_dir, "batches"))
     side = valid_partition() if valid else ~valid_partition()
     return rows.where(side).drop(VALID, "batch_id")
 

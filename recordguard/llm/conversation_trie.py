@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from recordguard.llm.mixing import word_count
 from recordguard.llm.tables import Scratch
+from recordguard.operators.skew import join_by_key
 
 CHUNK_IDS = 8192
-MOST_HEAVY = 1000
 _STEP = "struct<node: binary, parent: binary, before: long, upto: long>"
 _ARROW_STEP = pa.struct([("node", pa.binary()), ("parent", pa.binary()), ("before", pa.int64()), ("upto", pa.int64())])
 _COUNTS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
@@ -108,19 +108,6 @@ def _ends(ended: DataFrame) -> DataFrame:
     return chunks.repartition("node").sortWithinPartitions("node", "first").mapInArrow(_digests, "node binary, ends_sha256 string")
 
 
-def _with_parents(nodes: DataFrame, inner: DataFrame) -> DataFrame:
-    """Add ``parent_conv_id`` by looking up ``parent`` among the inner nodes.
-
-    At most ``MOST_HEAVY`` parents can have more than that part of all nodes as
-    children. Those are broadcast, so that no task receives all children of one.
-    """
-    parents = inner.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), "n_children")
-    heavy = F.col("n_children") > F.lit(nodes.count() / MOST_HEAVY)
-    few = F.broadcast(parents.where(heavy).drop("n_children"))
-    rest = nodes.join(few.select("parent"), "parent", "left_anti")
-    return nodes.join(few, "parent").unionByName(rest.join(parents.where(~heavy).drop("n_children"), "parent", "left"))
-
-
 def _peel_private(scratch: Scratch, chains: DataFrame) -> DataFrame:
     """Peel what no other conversation shares; what remains enters at the depth where others are met.
 
@@ -221,10 +208,11 @@ def conversation_trie(
     inner = _peel_shared(scratch, entering)
     private = scratch.read("private")
     below = private.where("parent_conv_id is null").drop("parent_conv_id").unionByName(inner.where("depth > 0"))
+    parents = inner.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), F.col("n_children").alias("children"))
     nodes = (
         inner.where("depth = 0").withColumn("parent_conv_id", F.lit(None).cast("long"))
         .unionByName(private.where("parent_conv_id is not null"))
-        .unionByName(_with_parents(below, inner))
+        .unionByName(join_by_key(below, parents, "parent", "children", "left").drop("children"))
     )
     return nodes.join(_ends(ended), "node", "left").select(
         "conv_id", "depth", "parent_conv_id", *_COUNTS, F.coalesce("ends_sha256", F.lit(sha256(b"").hexdigest())).alias("ends_sha256")

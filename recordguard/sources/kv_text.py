@@ -27,7 +27,7 @@ def decode(content: Column, encoding: Column) -> Column:
     latin, utf8 = name.isin("latin1", "iso88591"), encoding.isNull() | (name == "utf8")
     return (
         F.when(latin, F.decode(content, "ISO-8859-1"))
-        .when(utf8, F.make_valid_utf8(content.cast("string")))
+        .when(utf8, F.regexp_replace(F.make_valid_utf8(content.cast("string")), "^\ufeff", ""))
         .otherwise(readable(F.when(~latin & ~utf8, content), encoding))
     )
 

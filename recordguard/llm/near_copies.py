@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from recordguard.llm.components import components
 from recordguard.llm.tables import Scratch
-from recordguard.llm.words import binary_rows, distinct, in_pieces, mix, shingles, split_words
+from recordguard.llm.words import distinct, in_pieces, mix, shingles, split_words
 
 SYMBOLS = 40
 LANES = 4

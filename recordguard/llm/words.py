@@ -15,15 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _BLOCK = 1 << 17
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_PRIME = (1 << 31) - 1
+_BASES = (1_664_525_837, 1_013_904_223)  # one for each half of a word's hash
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _UPPER = np.arange(256, dtype=np.uint8)
 _UPPER[65:91] += 32
-_BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)[_UPPER]
+_BYTE_VALUES = [values[_UPPER] for values in np.random.default_rng(11).integers(1, _PRIME, (2, 256), dtype=np.uint64)]
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _MARK = np.zeros(256, bool)
@@ -43,17 +43,24 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """Values below 2^62 modulo the prime; the prime itself may stand for 0."""
+    x = (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
+    return (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.ones(n, np.uint64)
-    done, step = 1, base
+    done = 1
     while done < n:
         take = min(done, n - done)
-        out[done : done + take] = out[:take] * np.uint64(pow(base, done, 1 << 64))
+        out[done : done + take] = _reduced(out[:take] * np.uint64(pow(base, done, _PRIME)))
         done += take
     return out
 
 
-_POWERS = {"up": _powers(_BASE, 2 * _BLOCK), "down": _powers(_INVERSE, 2 * _BLOCK)}
+_UP = [_powers(base, 2 * _BLOCK) for base in _BASES]
+_DOWN = [_powers(pow(base, -1, _PRIME), 2 * _BLOCK) for base in _BASES]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -105,19 +112,26 @@ def split_words(texts: pa.Array, marks_apart: bool = False) -> Words:
 
 
 def _hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Position-free polynomial hashes of the words, from prefix sums over blocks of bytes."""
+    """Position-free hashes of the words: two polynomials modulo a prime, from prefix sums over blocks of bytes.
+
+    A power of two as modulus would be faster, but repetitive words of two letters can
+    then have the same hash whatever the base.
+    """
     out = np.empty(len(start), np.uint64)
     i = 0
     while i < len(start):
         a = start[i]
         j = max(i + 1, int(np.searchsorted(end, a + _BLOCK, "right")))
         size = int(end[j - 1] - a)
-        up, down = _POWERS["up"], _POWERS["down"]
-        if size > len(up):  # one word longer than a block
-            up, down = _powers(_BASE, size), down
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data[a : a + size]] * up[:size], out=sums[1:])
-        out[i:j] = (sums[end[i:j] - a] - sums[start[i:j] - a]) * down[start[i:j] - a]
+        halves = []
+        for base, values, up, down in zip(_BASES, _BYTE_VALUES, _UP, _DOWN):
+            if size > len(up):  # one word longer than a block
+                up = _powers(base, size)
+            sums = np.zeros(size + 1, np.uint64)
+            np.cumsum(_reduced(values[data[a : a + size]] * up[:size]), out=sums[1:])
+            half = _reduced(_reduced(sums[end[i:j] - a] - sums[start[i:j] - a]) * down[start[i:j] - a])
+            halves.append(half % np.uint64(_PRIME))
+        out[i:j] = halves[0] << np.uint64(32) | halves[1]
         i = j
     return mix(out)
 
@@ -158,14 +172,6 @@ def distinct(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return values[new], np.concatenate([[0], np.cumsum(new)])[offsets]
 
 
-def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """One binary value per row, holding the row's slice of ``values``."""
-    data = pa.py_buffer(np.ascontiguousarray(values).tobytes())
-    bounds = (offsets * values.dtype.itemsize).astype(np.int64)
-    large = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(bounds.tobytes()), data])
-    return large.cast(pa.binary())
-
-
 def lower_ascii(data: pa.Array) -> pa.Array:
     """Binary values with A-Z in lower case; bytes of other characters stay."""
     if isinstance(data, pa.ChunkedArray):
@@ -177,13 +183,15 @@ def lower_ascii(data: pa.Array) -> pa.Array:
     return out.cast(pa.binary())
 
 
-def in_pieces(batches, column: str, size: int = 4 << 20):
+def in_pieces(batches, column: str, size: int = 4 << 20, least: int = 0):
     """The record batches again, cut so that ``column`` holds about ``size`` bytes in each.
 
-    A single longer text comes alone. This bounds the memory that numpy needs for a batch.
+    A single longer text comes alone. A row counts as at least ``least`` bytes, where rows
+    need memory however short they are. This bounds the memory that numpy needs for a batch.
     """
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        lengths = np.maximum(lengths, least)
         piece = (np.cumsum(lengths) - lengths) // size
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:]):

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import without_near_copies
 from recordguard.llm import neighbours
@@ -19,7 +20,7 @@ from recordguard.llm.packing import pack_documents
 from recordguard.llm.passages import shared_passages
 from recordguard.llm.personal_data import find_personal_data, find_spans
 from recordguard.llm.queries import tokenizer_definition
-from recordguard.llm.toxicity import learn_toxicity, score_toxicity
+from recordguard.llm.toxicity import OUTPUTS, Matcher, learn_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, size string, start string"
 
@@ -110,8 +111,6 @@ def test_mix_reaches_targets(spark, nothing):
 
 
 def test_packing_is_a_round_trip(docs, nothing, rows):
-    from tokenizers import Tokenizer
-
     definition = tokenizer_definition()
     tokenizer = Tokenizer.from_str(definition)
     pieces = pack_documents(docs, definition, max_segments=8).collect()
@@ -278,3 +277,28 @@ def test_licences_broken_over_lines(spark, sample):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: [n.family for n in r.notices if n.confirmed] for r in find_licences(table, learn_licences(sample)).collect()}
     assert found == {0: ["gpl"], 1: ["gpl"], 2: ["bsd"], 3: ["bsd"], 4: []}
+
+
+def test_repetitive_words_are_told_apart(spark):
+    """Two words of 2,048 letters that hashes modulo a power of two confuse: no near copies, and each has its own ids."""
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate({97: 98, 98: 97})
+    other = word.translate({97: 98, 98: 97})
+    rows = spark.createDataFrame([(1, f"{word} x y z"), (2, f"{other} x y z")], "doc_id long, text string").coalesce(1)
+    assert {r.component_id for r in near_copies(rows).collect()} == {1, 2}
+    definition = tokenizer_definition()
+    whole = {}
+    for piece in pack_documents(rows, definition).orderBy("doc_id", "start").collect():
+        whole[piece.doc_id] = whole.get(piece.doc_id, b"") + bytes(piece.ids)
+    encode = Tokenizer.from_str(definition).encode
+    for i, text in ((1, word), (2, other)):
+        ids = [*encode(f"{text} x y z", add_special_tokens=False).ids, 1]
+        assert np.frombuffer(whole[i], np.uint32).tolist() == ids
+
+
+def test_targets_before_and_after_a_threat():
+    # Invented threats.
+    matcher = Matcher([])
+    found = [[o for o, n in zip(OUTPUTS, matcher.features(t)) if n] for t in ("I will kill you.", "You I will kill.", "Burn the toast.", "I won't kill you.")]
+    assert ["directed threat" in f for f in found] == [True, True, False, False]

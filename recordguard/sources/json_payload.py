@@ -36,14 +36,3 @@ def object_of(wrapped: Column, text_is_object: Column) -> Column:
 
 def starts_object(text: Column) -> Column:
     return text.rlike(r"^[ \t\r\n]*\{")
-
-
-def parse_object(text: Column) -> Column:
-    """Variant of the one JSON object in ``text``; null when the text is anything else.
-
-    White space around the object is allowed. SQL null, empty text, arrays,
-    scalars, repeated keys and text after the object all give null. For tables,
-    prefer :func:`recordguard.operators.validate.parse_payloads`, which parses
-    each text once.
-    """
-    return object_of(wrap_and_parse(text), starts_object(text))

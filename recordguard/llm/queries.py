@@ -51,7 +51,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every text, learned from the four fifths of the labels that are not held out."""
     docs = table(spark, folder, "documents")
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels.where(_fold(5) != 0), "doc_id"))
+    model = learn_toxicity(docs, labels.where(_fold(5) != 0))
     scored = score_toxicity(docs, model)
     return scored.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "matches"

@@ -42,10 +42,11 @@ def hash_share(key: Column, seed: int) -> Column:
 def bounded_sample(df: DataFrame, stratum: str, key: str, size: int, seed: int) -> DataFrame:
     """About ``size`` rows of each value of ``stratum`` (all, if fewer), chosen by a hash of ``key``.
 
-    The number of strata is taken to be small: a list of languages or of labels.
+    The strata are few, a list of languages or of labels, so their rates are broadcast
+    and no row of ``df`` is shuffled.
     """
     counts = df.groupBy(stratum).count()
     share = F.least(F.lit(1.0), F.lit(float(size)) / F.col("count"))
     rates = counts.select(F.col(stratum).alias("_stratum"), share.alias("_share"))
-    chosen = df.join(rates, F.col(stratum).eqNullSafe(F.col("_stratum"))).where(hash_share(F.col(key), seed) < F.col("_share"))
+    chosen = df.join(F.broadcast(rates), F.col(stratum).eqNullSafe(F.col("_stratum"))).where(hash_share(F.col(key), seed) < F.col("_share"))
     return chosen.drop("_stratum", "_share")

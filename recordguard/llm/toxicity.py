@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordguard.llm.tables import bounded_sample
+from recordguard.llm.tables import Scratch, bounded_sample
 from recordguard.llm.words import in_pieces
 
 # Words in English, German, French and Spanish.
@@ -69,13 +69,20 @@ def _grammar() -> Transducer:
     # A negation holds for three more words, a target for four, reported speech to the end of the clause.
     negation = {(s, "negation"): (3, "other") for s in range(4)}
     target = {(s, "target"): (4, "other") for s in range(5)}
+    for hit in ("insult", "threat"):
+        # One without a target before it waits three more words for a target.
+        target[0, hit] = ((hit, 3), hit)
+        for wait in (1, 2, 3):
+            target[(hit, wait), "target"] = (4, f"directed {hit}")
+            target |= {((hit, wait), other): ((other, 3), other) for other in ("insult", "threat")}
     report = {(s, "report"): (1, "other") for s in range(2)}
     for hit in ("insult", "threat"):
         negation |= {(s, hit): (0, f"negated {hit}") for s in (1, 2, 3)}
         target |= {(s, hit): (s - 1, f"directed {hit}") for s in (1, 2, 3, 4)}
         report |= {(1, kind): (1, f"reported {hit}") for kind in (hit, f"directed {hit}")}
     fade = {s: s - 1 for s in range(1, 5)}
-    first = compose(Transducer(negation, fade), Transducer(target, fade), symbols)
+    waiting = {(hit, wait): (hit, wait - 1) if wait > 1 else 0 for hit in ("insult", "threat") for wait in (1, 2, 3)}
+    first = compose(Transducer(negation, fade), Transducer(target, fade | waiting), symbols)
     return compose(first, Transducer(report, {}), symbols)
 
 
@@ -154,15 +161,19 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, steps: int = 50
 
 
 def learn_toxicity(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", per_label: int = 5000, precision: float = 0.8, seed: int = 5
+    docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id", text: str = "text", label: str = "toxic", per_label: int = 5000, precision: float = 0.8, seed: int = 5
 ) -> ToxicityModel:
     """Fit lexicon and weights on about ``per_label`` texts of each label (1 toxic, 0 not).
 
+    The labels are a column of ``docs`` or stand in a table ``labels`` under the same key.
+    The sample is chosen from them alone, so only its texts are gathered, once.
     Rows with a null text or label are left out. Without any toxic or any other
     text the built-in insults stay and any match counts as toxic.
     """
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"))
-    rows = bounded_sample(rows.where("text is not null and toxic in (0, 1)"), "toxic", "id", per_label, seed)
+    marked = (docs if labels is None else labels).select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic"))
+    chosen = F.broadcast(bounded_sample(marked.where("toxic in (0, 1)"), "toxic", "id", per_label, seed))
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("text is not null")
+    rows = Scratch(docs, "toxicity").save(texts.join(chosen, "id"), "sample")
     insults = sorted({*INSULTS, *_marking_words(rows, precision)})
     sample = rows.select(F.col("toxic").cast("long").alias("id"), "text").mapInArrow(_count(insults), "id long, features array<double>").toPandas()
     y = sample.id.to_numpy(float)

@@ -25,6 +25,7 @@ from recordguard.llm.words import in_pieces
 DIMENSIONS = 512
 LETTERS = 4096
 PIECE = 1 << 20  # bytes of text profiled at once
+LEAST = 1 << 10  # a text counts as no fewer bytes, as its row of letter runs takes memory
 UNKNOWN = "und"
 
 _vectors = np.random.default_rng(41).choice(np.array([-1, 1], np.int8), (LETTERS, DIMENSIONS))
@@ -34,7 +35,7 @@ _PLACES = [np.roll(_vectors, place, axis=1) for place in range(3)]
 def _letter_table() -> np.ndarray:
     """Number of each character's letter vector, 0 for characters that are no letters."""
     table = np.zeros(0x110000, np.uint16)
-    for point in range(0x30000):
+    for point in range(0x40000):
         char = chr(point)
         if char.isalpha():
             table[point] = ord(char.lower()[0]) % (LETTERS - 1) + 1
@@ -76,7 +77,7 @@ def profiles(texts: list[str]) -> np.ndarray:
 
 def _bundle(batches: Iterable[pa.RecordBatch]):
     sums: dict[str, np.ndarray] = {}
-    for batch in in_pieces(batches, "text", PIECE):
+    for batch in in_pieces(batches, "text", PIECE, LEAST):
         for one, language in zip(profiles(batch.column("text").to_pylist()), batch.column("language").to_pylist()):
             sums[language] = sums.get(language, 0) + one.astype(np.float64)
     names = sorted(sums)
@@ -108,7 +109,7 @@ def _identify(prototypes: dict[str, np.ndarray]):
     matrix = np.array([*prototypes.values(), np.zeros(DIMENSIONS)], np.float32)
 
     def run(batches):
-        for batch in in_pieces(batches, "text", PIECE):
+        for batch in in_pieces(batches, "text", PIECE, LEAST):
             found = profiles([t or "" for t in batch.column("text").to_pylist()])
             cosine = np.zeros((len(found), max(2, len(names))))
             cosine[:, : len(names) - 1] = np.clip(found @ matrix[:-1].T, 0, 1)

@@ -1,5 +1,5 @@
 """Operators that prepare text corpora for language-model training.
 
 Each module holds one operator with its own general interface; ``queries`` has
-the jobs that apply them to the ``documents`` and ``embeddings`` tables.
+the jobs that apply most of them to the ``documents`` and ``embeddings`` tables.
 """

@@ -22,8 +22,9 @@ LEAST_COSINE = 0.05  # below it a text resembles no language at all
 
 def in_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and those that resemble no language."""
-    named = identify_languages(docs, learn_languages(docs), carry=tuple(docs.columns))
-    return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_COSINE)).select(*docs.columns)
+    keys = {c: f"_{i}" for i, c in enumerate(docs.columns)}
+    named = identify_languages(docs.select("*", *[F.col(f"`{c}`").alias(k) for c, k in keys.items()]), learn_languages(docs), carry=tuple(keys.values()))
+    return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_COSINE)).select(*[F.col(k).alias(c) for c, k in keys.items()])
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +39,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their weights; a repeated document has several rows."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    times = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("_copy"))
+    return docs.join(times.select("doc_id"), "doc_id").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

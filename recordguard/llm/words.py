@@ -160,6 +160,19 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(all_runs[keep]), offsets
 
 
+def longer_runs(runs: np.ndarray, size: int, wanted: int) -> np.ndarray:
+    """Hashes of runs of ``wanted`` words from those of ``size`` words at successive places.
+
+    Values whose run would reach beyond the last place, or into another row, mean nothing.
+    """
+    runs = runs.copy()
+    while size < wanted:
+        step = min(size, wanted - size)
+        runs[:-step] = mix(runs[:-step] * np.uint64(3) + runs[step:])
+        size += step
+    return runs
+
+
 def distinct(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted different values of each row, and the rows' new offsets."""
     values = values.copy()

@@ -17,7 +17,7 @@ from recordguard.llm.mixing import mix_sources
 from recordguard.llm.near_copies import near_copies
 from recordguard.llm.neighbours import nearest_neighbours
 from recordguard.llm.packing import pack_documents
-from recordguard.llm.passages import shared_passages
+from recordguard.llm.passages import BAND, GAP_COST, SEED, chains, shared_passages
 from recordguard.llm.personal_data import find_personal_data, find_spans
 from recordguard.llm.queries import tokenizer_definition
 from recordguard.llm.toxicity import OUTPUTS, Matcher, learn_toxicity, score_toxicity
@@ -187,6 +187,49 @@ def test_passages_with_scattered_changes(spark, every):
     assert all(r.agreement >= 0.8 for r in found)
 
 
+def test_passages_whose_parts_are_common(spark):
+    """Two documents share 60 words whose four-word runs all stand in earlier, otherwise different documents."""
+    rng = random.Random(4)
+    shared = prose(rng, 60).split()
+    rows = [(i, " ".join([prose(rng, 30), *shared[i : i + 4], prose(rng, 30)])) for i in range(57)]
+    rows += [(100, " ".join([prose(rng, 40), *shared])), (101, " ".join([*shared, prose(rng, 40)]))]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.start, r.end, 100 in r.home_ids) for r in found] == [(101, 0, 60, True)]
+
+
+def test_unchanged_passages_equal_brute_force(spark):
+    """Every run of 12 words that an earlier document has lies in a passage, in texts made of few phrases."""
+    rng = random.Random(12)
+    phrases = [prose(rng, rng.randrange(3, 9)) for _ in range(60)]
+    texts = [" ".join(rng.choice(phrases) for _ in range(rng.randrange(1, 14))).split() for _ in range(150)]
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), words=12).collect()
+    spans = {}
+    for r in found:
+        spans.setdefault(r.doc_id, []).append((r.start, r.end))
+    seen, repeated = {}, 0
+    for i, text in enumerate(texts):
+        for k in range(len(text) - 11):
+            if seen.setdefault(tuple(w.lower() for w in text[k : k + 12]), i) != i:
+                repeated += 1
+                assert any(a <= k and k + 12 <= b for a, b in spans.get(i, [])), (i, k)
+    assert repeated > 50
+
+
+def test_chains_equal_all_pairs_of_matches():
+    rng = random.Random(6)
+    for _ in range(300):
+        runs = sorted({(rng.randrange(150), rng.randrange(150)) for _ in range(rng.randrange(1, 25))})
+        runs = [(p, h, rng.randrange(1, 6)) for p, h in runs]
+        score = []
+        for p, h, n in runs:
+            ends = [(q + m - 1, g + m - 1, s) for (q, g, m), s in zip(runs, score)]
+            near = [s - GAP_COST * (p - q + h - g - 2 * SEED) for q, g, s in ends if q < p and (p - 1) // BAND - q // BAND <= 1 and 0 < h - g <= BAND]
+            score.append(n + max([0.0, *near]))
+        best = max(range(len(runs)), key=lambda i: score[i])
+        p, h, n = runs[best]
+        assert chains(runs)[0][1::2] == (p + n - 1 + SEED, h + n - 1 + SEED)
+
+
 def test_neighbours_are_exact_on_one_part(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(200)] + [(200, None), (201, [0.0] * 8), (202, [float("nan")] * 8), (203, [])]

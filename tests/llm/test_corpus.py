@@ -223,8 +223,9 @@ def test_chains_equal_all_pairs_of_matches():
         score = []
         for p, h, n in runs:
             ends = [(q + m - 1, g + m - 1, s) for (q, g, m), s in zip(runs, score)]
-            near = [s - GAP_COST * (p - q + h - g - 2 * SEED) for q, g, s in ends if q < p and (p - 1) // BAND - q // BAND <= 1 and 0 < h - g <= BAND]
-            score.append(n + max([0.0, *near]))
+            near = [(s + GAP_COST * (q + g), j) for j, (q, g, s) in enumerate(ends) if q < p and (p - 1) // BAND - q // BAND <= 1 and 0 < h - g <= BAND]
+            q, g, s = ends[max(near)[1]] if near else (p, h, 0.0)
+            score.append(n + max(0.0, s - GAP_COST * (max(0, p - q - SEED) + max(0, h - g - SEED))))
         best = max(range(len(runs)), key=lambda i: score[i])
         p, h, n = runs[best]
         assert chains(runs)[0][1::2] == (p + n - 1 + SEED, h + n - 1 + SEED)

@@ -14,6 +14,10 @@ merely share a bigram never meet. What does meet is verified.
 
 In a word of thousands of letters the same bigram may stand anywhere, so words of
 ``LONG`` letters or more meet by halves alone: one of the two is free of the change.
+
+A vocabulary compresses to few bytes and grows many times when its keys are made, so
+file sizes tell little of what a join has to hold. All joins here are therefore sorted
+merges, which never gather a side on the driver.
 """
 
 from __future__ import annotations
@@ -147,7 +151,7 @@ def near_words(words: DataFrame) -> DataFrame:
     schema = "word string, key long, last int"
     one = words.mapInArrow(_index(rank, True), schema).alias("p")
     other = words.mapInArrow(_index(rank, False), schema).alias("g")
-    met = one.join(other, (F.col("p.key") == F.col("g.key")) & (F.col("p.last") <= F.col("g.last")) & (F.col("p.word") != F.col("g.word")))
+    met = one.join(other.hint("merge"), (F.col("p.key") == F.col("g.key")) & (F.col("p.last") <= F.col("g.last")) & (F.col("p.word") != F.col("g.word")))
     near = met.where(F.levenshtein("p.word", "g.word", 1) == 1).select(
         F.least("p.word", "g.word").alias("a"), F.greatest("p.word", "g.word").alias("b")
     ).distinct()
@@ -171,12 +175,12 @@ def spelling_variants(docs: DataFrame, text: str = "text", least_length: int = 5
     counts = docs.select(F.col(text).alias("text")).mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = scratch.save(counts.where((F.col("n") >= least_uses) & (F.char_length("word") >= least_length)), "words")
     uses = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
-    near = near_words(words).join(uses, "near").groupBy("word").agg(
+    near = near_words(words).join(uses.hint("merge"), "near").groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("form"))).alias("best")
     )
     better = -F.col("best.less") >= times * F.col("n")
     rows = scratch.save(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word", F.when(better, F.col("best.form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
             F.when(better, -F.col("best.less")).alias("form_n"),
         ),
@@ -185,8 +189,8 @@ def spelling_variants(docs: DataFrame, text: str = "text", least_length: int = 5
     roots = rows.where("form is not null").select("word", F.col("form").alias("root"))
     while True:  # each pass doubles how far a root lies ahead; uses double with every form, so the way is short
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        stepped = scratch.save(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
+        stepped = scratch.save(roots.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
         roots = stepped.select("word", "root")
         if stepped.where("next is not null").isEmpty():
             break
-    return rows.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return rows.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

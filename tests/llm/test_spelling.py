@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from recordguard.llm.spelling import pivots, spelling_variants
+from recordguard.llm.spelling import near_words, pivots, spelling_variants
 
 
 def near(a, b):
@@ -57,6 +57,14 @@ def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([(None,), ("a b c",)], "text string")).count() == 0
 
 
+def test_keys_are_not_gathered_on_the_driver(spark, tmp_path):
+    """A stored vocabulary has a small file, from which many more keys are made."""
+    spark.createDataFrame([("stone",), ("stones",), ("store",)], "word string").write.parquet(f"{tmp_path}/words")
+    near = near_words(spark.read.parquet(f"{tmp_path}/words"))
+    assert near.count() == 4
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pivots_are_the_least_frequent_pair_apart():
     rng = random.Random(1)
     for _ in range(300):

@@ -6,8 +6,9 @@ fraction of every set, however long the text, so the share of one fingerprint th
 another holds estimates how much of one text the other contains, and the
 fingerprint of several texts together is the union of theirs.
 
-A short text may have no hash below the limit. It keeps its smallest hash instead,
-which a union drops as soon as it holds one below the limit.
+A short text has few hashes below the limit. It keeps its ``LEAST`` smallest hashes
+instead, so that texts of fewer runs are compared in full. Two fingerprints are compared
+on the part of the hash range of which both hold every hash.
 
 A fingerprint is text: its sorted hashes, eight base64 characters each.
 """
@@ -26,9 +27,9 @@ from recordguard.llm.words import distinct, shingles, split_words
 
 WORDS = 5
 ONE_IN = 4  # this part of all hashes is kept
+LEAST = 8
 PIECE_BYTES = 4 << 20
 _LIMIT = (1 << 48) // ONE_IN
-_WIDTH = 8
 
 
 def _encoded(hashes: np.ndarray) -> str:
@@ -43,7 +44,7 @@ def _decoded(fingerprint: str) -> np.ndarray:
 
 def _kept(hashes: np.ndarray) -> np.ndarray:
     """What a fingerprint retains of sorted hashes."""
-    return hashes[: max(1, int(np.searchsorted(hashes, _LIMIT)))]
+    return hashes[: max(LEAST, int(np.searchsorted(hashes, _LIMIT)))]
 
 
 @F.arrow_udf(StringType())
@@ -71,15 +72,19 @@ def merged(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array([_encoded(_kept(np.union1d(_decoded(a), _decoded(b)))) if a or b else "" for a, b in pairs], pa.string())
 
 
-def _hashes(fingerprint: str) -> set[str]:
-    return {fingerprint[i : i + _WIDTH] for i in range(0, len(fingerprint), _WIDTH)}
+def _reach(hashes: np.ndarray) -> int:
+    """Up to this value, a fingerprint holds every hash of its text."""
+    return 1 << 48 if len(hashes) < LEAST else max(_LIMIT - 1, int(hashes[-1]))
 
 
 def _share(a: str, b: str, whole) -> float:
     if a == b:
         return 1.0
-    one, other = _hashes(a), _hashes(b)
-    return len(one & other) / max(1, whole(one, other))
+    one, other = _decoded(a), _decoded(b)
+    reach = np.uint64(min(_reach(one), _reach(other)))
+    one, other = (x[: int(np.searchsorted(x, reach, "right"))] for x in (one, other))
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return common / max(1, whole(len(one), len(other), common))
 
 
 @F.arrow_udf(DoubleType())
@@ -89,11 +94,11 @@ def containment(one: pa.Array, other: pa.Array) -> pa.Array:
     Equal fingerprints give 1, also those of texts without words; null counts as such a text.
     """
     pairs = zip(pc.fill_null(one, "").to_pylist(), pc.fill_null(other, "").to_pylist())
-    return pa.array([_share(a, b, lambda x, y: len(x)) for a, b in pairs], pa.float64())
+    return pa.array([_share(a, b, lambda x, y, common: x) for a, b in pairs], pa.float64())
 
 
 @F.arrow_udf(DoubleType())
 def resemblance(one: pa.Array, other: pa.Array) -> pa.Array:
     """Estimated number of common runs over that of all runs of both texts, 0 to 1; equal fingerprints give 1."""
     pairs = zip(pc.fill_null(one, "").to_pylist(), pc.fill_null(other, "").to_pylist())
-    return pa.array([_share(a, b, lambda x, y: len(x | y)) for a, b in pairs], pa.float64())
+    return pa.array([_share(a, b, lambda x, y, common: x + y - common) for a, b in pairs], pa.float64())

@@ -38,6 +38,11 @@ def test_odd_texts(spark):
     assert rows[0].a == "" and len(rows[2].a) == 8 and rows[4].a
 
 
+def test_short_texts_are_compared_in_full(spark):
+    rows = measured(spark, [("É a b c d e", "é a b c d e"), ("a b c d e f g", "a b c d e f g h i")])
+    assert [(r.inside, r.alike) for r in rows] == [(pytest.approx(1 / 2), pytest.approx(1 / 3)), (1.0, pytest.approx(3 / 5))]
+
+
 def test_merged_fingerprint_is_that_of_both_texts(spark):
     # The joined text has no run of its own: both parts meet in words that the second one repeats.
     first = prose(6, 600)

@@ -29,12 +29,17 @@ from recordguard.sources.tables import SCHEMAS
 
 KEEP = ["payload_id", "received_at", "sent_at", "source", "account_ref"]
 LATE_AFTER_HOURS = 24
+BATCH_BYTES = 4 << 30
 TREND = "window_start timestamp_ntz, source string, n_rows bigint, n_invalid bigint"
 
 
-def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Sign-up files under ``path`` as a stream, in file order, with the declared schema."""
-    return spark.readStream.schema(SCHEMAS["signup_payloads"]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_stream(spark: SparkSession, path: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Sign-up files under ``path`` as a stream, in file order, with the declared schema.
+
+    A batch takes as many files as fit in ``bytes_per_batch``, at least one. Planning and
+    committing a batch takes seconds, and a batch of one small file keeps few cores busy.
+    """
+    return spark.readStream.schema(SCHEMAS["signup_payloads"]).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
 def judged(payloads: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """State and streams on small invented rows: any order, any cut into batches, empty and one-sided inputs."""
 
 import datetime as dt
+import os
 import uuid
 
 import pandas as pd
@@ -13,6 +14,7 @@ from recordguard.operators.rules import python_rule
 from recordguard.plans import customers, members, settings, signups, streams
 from recordguard.sources.tables import SCHEMAS
 from recordguard.storage import run_dir
+from recordguard.streaming import ingest
 
 GOOD = (
     '{"signup_id": "0123456789abcdef0123456789abcdef", "username": "john_doe", "name": "John Doe", "email": "john@mail.example", '
@@ -48,6 +50,18 @@ def test_trend_does_not_depend_on_batches(spark):
     assert as_set(streams.signup_stream_ingest(spark, newest_first)) == as_set(signups.signup_json_ingest(spark, whole))
 
 
+def test_small_files_share_a_batch(spark):
+    rows = payload_rows()
+    files = folder(spark, "signup_payloads", [rows[7:], rows[4:7], rows[:4]]) + "/signup_payloads.parquet"
+    clean = []
+    for size, batches in (({}, 1), ({"bytes_per_batch": 1}, 3)):
+        out = run_dir(spark, "test-stream")
+        ingest.stream_ingest(ingest.read_stream(spark, files, **size), out, f"{out}/checkpoint")
+        assert len(os.listdir(f"{out}/batches")) == batches
+        clean.append(as_set(ingest.read_sink(spark, out, valid=True)))
+    assert clean[0] == clean[1] and len(clean[0]) == 5
+
+
 @pytest.mark.parametrize("payload,clean", [(GOOD, 2), ("{}", 0)])
 def test_ingest_of_one_sided_input(spark, payload, clean):
     rows = [(i, NOON, NOON, "web", "a", payload) for i in range(2)]

@@ -53,13 +53,16 @@ def test_trend_does_not_depend_on_batches(spark):
 def test_small_files_share_a_batch(spark):
     rows = payload_rows()
     files = folder(spark, "signup_payloads", [rows[7:], rows[4:7], rows[:4]]) + "/signup_payloads.parquet"
-    clean = []
+    clean, trends = [], []
     for size, batches in (({}, 1), ({"bytes_per_batch": 1}, 3)):
         out = run_dir(spark, "test-stream")
         ingest.stream_ingest(ingest.read_stream(spark, files, **size), out, f"{out}/checkpoint")
-        assert len(os.listdir(f"{out}/batches")) == batches
+        ingest.run_trend(ingest.read_stream(spark, files, **size), out, f"{out}/trend-checkpoint")
+        assert len(os.listdir(f"{out}/batches")) == len(os.listdir(f"{out}/counts")) == batches
         clean.append(as_set(ingest.read_sink(spark, out, valid=True)))
+        trends.append(as_set(ingest.read_trend(spark, out)))
     assert clean[0] == clean[1] and len(clean[0]) == 5
+    assert trends[0] == trends[1] and len(trends[0]) == 7
 
 
 @pytest.mark.parametrize("payload,clean", [(GOOD, 2), ("{}", 0)])

@@ -36,6 +36,7 @@ SYMBOLS = 40
 LANES = 4
 CHUNKS = 9
 DISTANCE = 17
+PIECE = 1 << 20  # bytes of text hashed at once in a task
 FEW = 40  # leader rounds end when one adds less than this part of all links
 _FACTORS = np.random.default_rng(23).integers(1, 1 << 63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SIGNATURE = [f"s{i}" for i in range(SYMBOLS // LANES)]
@@ -48,7 +49,7 @@ _SKETCH = "id long, n_shingles long, set_a long, set_b long, " + ", ".join(f"{s}
 
 def _sketches(size: int):
     def run(batches):
-        for batch in in_pieces(batches, "text"):
+        for batch in in_pieces(batches, "text", PIECE):
             values, offsets = distinct(*shingles(split_words(batch.column("text")), size))
             count = np.diff(offsets)
             full = np.flatnonzero(count)
@@ -107,7 +108,7 @@ def _fine_differing(a: str, b: str) -> Column:
 def _fine_bits(size: int):
     """One bit of each of ``FINE_BITS`` MinHash values: two sets of similarity s differ in (1 - s) / 2 of them."""
     def run(batches):
-        for batch in in_pieces(batches, "text"):
+        for batch in in_pieces(batches, "text", PIECE):
             values, offsets = distinct(*shingles(split_words(batch.column("text")), size))
             packed = np.zeros((len(_FINE), batch.num_rows), np.uint64)
             for k, factor in enumerate(_FINE_FACTORS):
@@ -120,7 +121,7 @@ def _fine_bits(size: int):
 
 def _confirm(size: int, percent: int):
     def run(batches):
-        for batch in in_pieces(in_pieces(batches, "text_a", 2 << 20), "text_b", 2 << 20):
+        for batch in in_pieces(in_pieces(batches, "text_a", PIECE), "text_b", PIECE):
             one, ones = distinct(*shingles(split_words(batch.column("text_a")), size))
             two, twos = distinct(*shingles(split_words(batch.column("text_b")), size))
             keep = []

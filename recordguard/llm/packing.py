@@ -11,7 +11,6 @@ sequence. Only the last sequence of a task can stay partly empty.
 
 from __future__ import annotations
 
-import json
 import os
 from hashlib import blake2b
 from typing import NamedTuple
@@ -27,6 +26,7 @@ from recordguard.llm.words import in_pieces, split_words
 
 POOL = 256
 _WORDS_KEPT = 1_000_000
+_LEARNED = 1 << 14  # new words encoded at once; the tokenizer's results take far more memory than the ids
 _vocabularies: dict[str, "Vocabulary"] = {}
 
 
@@ -42,9 +42,12 @@ class Vocabulary:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
-        parts = json.loads(definition)
-        self.encode = Tokenizer.from_str(definition).encode_batch_fast
-        self.encode_plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None})).encode_batch_fast
+        whole = Tokenizer.from_str(definition)
+        plain = Tokenizer(whole.model)  # the same model, which takes most of the memory, without a normaliser
+        if whole.pre_tokenizer:
+            plain.pre_tokenizer = whole.pre_tokenizer
+        plain.add_tokens([token for _, token in sorted(whole.get_added_tokens_decoder().items())])
+        self.encode, self.encode_plain = whole.encode_batch_fast, plain.encode_batch_fast
         self.bar = self.encode_plain(["|"], add_special_tokens=False)[0].ids
         self._empty()
 
@@ -95,9 +98,11 @@ class Vocabulary:
         inside = at < len(self.known)
         new[inside] = self.known[at[inside]] != different[inside]
         if new.any():
-            spans = zip(words.start[example[new]].tolist(), words.end[example[new]].tolist())
-            data = data.tobytes()
-            self._learn(different[new], [data[a:b].decode() for a, b in spans])
+            unknown, example = different[new], example[new]
+            for i in range(0, len(unknown), _LEARNED):
+                some = example[i : i + _LEARNED]
+                spans = zip(words.start[some].tolist(), words.end[some].tolist())
+                self._learn(unknown[i : i + _LEARNED], [data[a:b].tobytes().decode() for a, b in spans])
             at = np.searchsorted(self.known, different)
         if not len(different):
             return np.zeros(0, np.uint32), np.zeros(len(words.first), np.int64)
@@ -199,7 +204,7 @@ def _pack(definition: str, end_id: int, limits: tuple[int, int, int]):
         words = _vocabularies.setdefault(definition, None) or Vocabulary(definition)
         _vocabularies[definition] = words
         packer = _Packer(limits, TaskContext.get().partitionId() << 33)
-        for batch in in_pieces(batches, "text", 2 << 20):
+        for batch in in_pieces(batches, "text", 1 << 20):
             prompt, prompts = words.tokens(batch.column("prompt"))
             text, texts = words.tokens(batch.column("text"))
             for r, doc in enumerate(batch.column("id").to_pylist()):

@@ -1,6 +1,7 @@
 """The corpus operators on small invented texts, against plain Python."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import without_near_copies
 from recordguard.llm import neighbours
 from recordguard.llm.exact_copies import exact_copies
-from recordguard.llm.language import identify_languages, learn_languages
+from recordguard.llm.language import identify_languages, learn_languages, profiles
 from recordguard.llm.licences import find_licences, learn_licences
 from recordguard.llm.mixing import mix_sources
 from recordguard.llm.near_copies import near_copies
@@ -280,6 +281,17 @@ def test_language_on_held_out_texts(sample, docs, nothing):
     assert identify_languages(nothing, learn_languages(nothing)).count() == 0
 
 
+def test_memory_of_many_short_texts():
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=200)) for _ in range(1000)]
+    profiles(texts[:1])
+    tracemalloc.start()
+    profiles(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120 << 20
+
+
 def test_toxicity_on_held_out_texts(spark, data_root, sample, nothing):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").select("doc_id", "toxic")
     held = F.pmod("doc_id", F.lit(3)) == 0

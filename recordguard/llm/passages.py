@@ -55,7 +55,10 @@ def _values(planes: list[bytes], size: int) -> np.ndarray:
 
 
 def _seeds(parts: int, length: int):
-    """The seeds of a piece of the corpus and the runs of ``length`` words they begin, as one packed row for each part."""
+    """The seeds of a piece of the corpus and the runs of ``length`` words they begin, as one packed row for each part.
+
+    Hashes do not compress, but the seeds' documents and places do, and to far less than in a shuffle's fast compression.
+    """
 
     def run(batches):
         for batch in in_pieces(batches, "text"):
@@ -76,8 +79,9 @@ def _seeds(parts: int, length: int):
             steps = np.diff(ids, prepend=0)
             steps[begins] = ids[begins]
             cuts = list(zip(begins.tolist(), [*begins[1:].tolist(), len(part)]))
-            packed = [pa.array([_planes(x[a:b], size) for a, b in cuts], pa.binary()) for x, size in ((runs, 6), (steps, 8), (place, 4), (passage, 4))]
-            yield pa.RecordBatch.from_arrays([pa.array(part[begins]), *packed], names=["part", "seeds", "ids", "places", "passages"])
+            hashes = [pa.array([_planes(x[a:b], size) for a, b in cuts], pa.binary()) for x, size in ((runs, 6), (passage, 4))]
+            origins = pa.array([pa.compress(_planes(steps[a:b], 8) + _planes(place[a:b], 4), "zstd", asbytes=True) for a, b in cuts], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(part[begins]), *hashes, origins], names=["part", "seeds", "passages", "origins"])
 
     return run
 
@@ -100,9 +104,12 @@ def _matches(group: pa.Table) -> pa.Table:
 
     ``passage`` is 1 where a whole passage length agrees from there on. Where that has another home, it is a match of its own, with 2.
     """
-    seeds = _values(group.column("seeds").to_pylist(), 6)
-    ids = np.concatenate([np.cumsum(_values([p], 8)) for p in group.column("ids").to_pylist()])
-    place, passage = (_values(group.column(c).to_pylist(), 4) for c in ("places", "passages"))
+    packed = group.column("seeds").to_pylist()
+    seeds, passage = _values(packed, 6), _values(group.column("passages").to_pylist(), 4)
+    counts = [len(p) // 6 for p in packed]
+    origins = [pa.decompress(p, 12 * n, "zstd", asbytes=True) for p, n in zip(group.column("origins").to_pylist(), counts)]
+    ids = np.concatenate([np.cumsum(_values([p[: 8 * n]], 8)) for p, n in zip(origins, counts)])
+    place = _values([p[8 * n :] for p, n in zip(origins, counts)], 4)
     order = np.argsort(seeds)
     same = seeds[order][1:] == seeds[order][:-1]
     order = order[np.append(same, False) | np.insert(same, 0, False)]  # seeds that occur once match nothing
@@ -375,7 +382,7 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     scratch = Scratch(docs, "passages")
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("text is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed = texts.mapInArrow(_seeds(max(PARTS, size // PART_BYTES), words), "part int, seeds binary, ids binary, places binary, passages binary")
+    packed = texts.mapInArrow(_seeds(max(PARTS, size // PART_BYTES), words), "part int, seeds binary, passages binary, origins binary")
     matches = packed.groupBy("part").applyInArrow(_matches, _MATCH).repartition("id").sortWithinPartitions("id", "home", F.col("place") - F.col("home_place"), "place")
     # Each changed word spoils SEED seeds at most; two more may have their home elsewhere.
     left = words - SEED + 1 - SEED * int(words * (1 - agreement) + 1e-6) - 2

@@ -5,6 +5,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,7 +19,7 @@ from recordguard.llm.mixing import mix_sources
 from recordguard.llm.near_copies import near_copies
 from recordguard.llm.neighbours import nearest_neighbours
 from recordguard.llm.packing import pack_documents
-from recordguard.llm.passages import BAND, GAP_COST, SEED, chains, shared_passages
+from recordguard.llm.passages import BAND, GAP_COST, SEED, _seeds, chains, shared_passages
 from recordguard.llm.personal_data import find_personal_data, find_spans
 from recordguard.llm.queries import tokenizer_definition
 from recordguard.llm.toxicity import OUTPUTS, Matcher, learn_toxicity, score_toxicity
@@ -216,6 +217,14 @@ def test_unchanged_passages_equal_brute_force(spark):
     assert repeated > 50
 
 
+def test_seeds_take_few_bytes():
+    rng = random.Random(3)
+    texts = [prose(rng, 300) for _ in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000), pa.int64()), pa.array(texts)], names=["id", "text"])
+    packed = list(_seeds(512, 50)([batch]))
+    assert sum(len(x.as_py()) for b in packed for c in b.columns[1:] for x in c) < 14 * 297 * 1000
+
+
 def test_chains_equal_all_pairs_of_matches():
     rng = random.Random(6)
     for _ in range(300):

@@ -24,8 +24,8 @@ from recordguard.llm.words import in_pieces
 
 DIMENSIONS = 512
 LETTERS = 4096
-PIECE = 1 << 19  # bytes of text profiled at once
-COUNTED = 128  # texts whose letter runs are counted at once
+PIECE = 1 << 20  # bytes of text compared at once
+COUNTED = 256  # texts whose letter runs are counted at once
 LEAST = 1 << 10  # a text counts as no fewer bytes, as its row of letter runs takes memory
 UNKNOWN = "und"
 
@@ -48,6 +48,8 @@ _tables: list[np.ndarray] = []
 
 def profiles(texts: list[str]) -> np.ndarray:
     """One row per text: its profile, of length one, or zeros without letters."""
+    if len(texts) > COUNTED:
+        return np.concatenate([profiles(texts[i : i + COUNTED]) for i in range(0, len(texts), COUNTED)])
     if not _tables:
         _tables.append(_letter_table())
     points = np.frombuffer("".join(t + " " for t in texts).encode("utf-32-le", "replace"), np.uint32)
@@ -71,12 +73,8 @@ def profiles(texts: list[str]) -> np.ndarray:
         kinds, place = np.unique(runs, return_inverse=True)
     first, middle, last = (found[x] for x in (kinds // len(found) ** 2, kinds // len(found) % len(found), kinds % len(found)))
     bound = (_PLACES[2][first] * _PLACES[1][middle] * _PLACES[0][last]).astype(np.float32)
-    bundles = np.zeros((len(texts), DIMENSIONS), np.float32)
-    for a in range(0, len(texts), COUNTED):
-        some = bundles[a : a + COUNTED]
-        low, high = np.searchsorted(text, [a, a + len(some)])
-        counts = np.bincount((text[low:high] - a) * len(kinds) + place[low:high], minlength=len(some) * len(kinds))
-        some[:] = counts.reshape(len(some), -1).astype(np.float32) @ bound
+    counts = np.bincount(text * len(kinds) + place, minlength=len(texts) * len(kinds)).reshape(len(texts), -1)
+    bundles = counts.astype(np.float32) @ bound
     return bundles / np.maximum(np.linalg.norm(bundles, axis=1, keepdims=True), 1e-9)
 
 
